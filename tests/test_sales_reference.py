@@ -1,0 +1,56 @@
+"""Every sales query against its DuckDB reference SQL, on clean and odd tables."""
+
+from __future__ import annotations
+
+import pytest
+from helpers import assert_same_rows, duck
+
+from tejido.jobs import sales as jobs
+from tejido.plans.reference import reference_names, reference_sql
+
+JOBS = {
+    "assign_row_ids": jobs.assign_row_ids,
+    "city_month_activity": jobs.city_month_activity,
+    "city_month_revenue": jobs.city_month_revenue,
+    "city_revenue_share": jobs.city_revenue_share,
+    "city_ticket_ranking": jobs.city_ticket_ranking,
+    "customer_first_last_purchase": jobs.customer_first_last_purchase,
+    "customer_monthly_running_spend": jobs.customer_monthly_running_spend,
+    "customer_spend": jobs.customer_spend,
+    "customers_without_sales": jobs.customers_without_sales,
+    "derived_aggregate": jobs.derived_aggregate,
+    "duplicate_sale_entries": jobs.duplicate_sale_entries,
+    "group_by_expression": jobs.group_by_expression,
+    "group_count_sum": jobs.group_count_sum,
+    "group_revenue": jobs.group_revenue,
+    "join_anti": jobs.join_anti,
+    "join_fact_dimension": jobs.join_fact_dimension,
+    "join_star": jobs.join_star,
+    "load_sales_tables": jobs.load_sales_tables,
+    "month_bucket": jobs.month_bucket,
+    "namesake_customers": jobs.namesake_customers,
+    "order_by": jobs.order_by,
+    "product_name_collisions": jobs.product_name_collisions,
+    "products_sold_once": jobs.products_sold_once,
+    "rank_by_measure": jobs.rank_by_measure,
+    "safe_ratio": jobs.safe_ratio,
+    "sales_date_quarantine": jobs.sales_date_quarantine,
+    "sales_orphan_report": jobs.sales_orphan_report,
+    "top_customer_product": jobs.top_customer_product,
+    "top_k": jobs.top_k,
+    "top_products": jobs.top_products,
+    "top_products_per_city": jobs.top_products_per_city,
+}
+
+
+def test_every_reference_has_a_job():
+    assert sorted(JOBS) == reference_names()
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference(spark, request, folder, name):
+    path = request.getfixturevalue(folder)
+    actual = JOBS[name](spark, path).collect()
+    expected = duck(path).execute(reference_sql(name)).fetchall()
+    assert_same_rows(actual, expected)
