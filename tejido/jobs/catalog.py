@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tejido.functions.catalog import DEFAULT_LIMIT, DEFAULT_MARKET
 from tejido.functions.text import safe_key_name
 from tejido.plans import catalog as C
+from tejido.plans import estimates as E
+from tejido.plans import network as N
 from tejido.sinks import csv as csv_sink
 from tejido.sources.search_pages import read_search_pages, scan_search_pages
 from tejido.sources.tables import table_path
@@ -151,3 +153,25 @@ def market_genre_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def artist_track_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.artist_track_counts(C.kept_items(_pages(spark, tables_dir)))
+
+
+def _all_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items of every search's used pages (all genres and markets)."""
+    selected = C.select_pages(_pages(spark, tables_dir), market=None, all_genres=True)
+    return C.explode_tracks(C.used_pages(selected))
+
+
+def artist_collaboration_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.artist_collaboration_components(_all_items(spark, tables_dir))
+
+
+def artist_collaboration_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.artist_collaboration_rank(_all_items(spark, tables_dir))
+
+
+def approx_distinct_tracks_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.approx_distinct_tracks_by_market(_all_top(spark, tables_dir))
+
+
+def approx_popularity_quantiles_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.approx_popularity_quantiles_by_genre(_all_top(spark, tables_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tejido.functions.dates import iso_date
+from tejido.plans import estimates as E
 from tejido.plans import sales as S
 from tejido.sources.sales import read_sales_tables, register_sales_views, typed_sales
 from tejido.storage import job_dir
@@ -194,3 +195,13 @@ def namesake_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_sales_tables(spark, tables_dir)
     return S.product_name_collisions(t.productos, t.ventas)
+
+
+def approx_distinct_buyers_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, tables_dir)
+    return E.approx_distinct_buyers_by_product(t.ventas)
+
+
+def approx_top_products_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, tables_dir)
+    return E.approx_top_products_heavy_hitters(t.ventas)
