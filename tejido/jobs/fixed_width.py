@@ -75,7 +75,7 @@ def drop_header_trailer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def slice_fixed_width(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, leaves = _inputs(spark, tables_dir)
-    return W.slice_fixed_width(W.drop_header_trailer(lines), leaves)
+    return W.slice_fixed_width(W.data_lines(lines), leaves)
 
 
 def drop_blank_records(spark: SparkSession, tables_dir: str) -> DataFrame:

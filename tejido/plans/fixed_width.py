@@ -112,31 +112,56 @@ def collect_leaves(layout: DataFrame) -> list[Leaf]:
     ]
 
 
-def drop_header_trailer(lines: DataFrame) -> DataFrame:
-    """Data lines: every line but the first and last of its file, decoded one
-    byte per character with a final CR removed. Files of one or two lines give
-    no rows. Output: ``file_name, line_no, text``."""
+def _without_final_cr(raw: Column) -> Column:
+    """Bytes of a line with one final CR byte removed."""
+    return F.when(F.substring(raw, -1, 1) == F.lit(bytearray(b"\r")), raw.substr(F.lit(1), F.length(raw) - 1)).otherwise(
+        raw
+    )
+
+
+def data_lines(lines: DataFrame) -> DataFrame:
+    """Every line but the first and last of its file, as bytes without a
+    final CR: ``file_name, line_no, raw``. Files of one or two lines give no rows.
+
+    The per-file bounds are one row per file; the join is planned by adaptive
+    execution from their measured size, and the lines never move.
+    """
     bounds = lines.groupBy("file_name").agg(
         F.min("line_no").alias("_first"), F.max("line_no").alias("_last")
     )
     return (
         lines.join(bounds, "file_name")
         .where((F.col("line_no") > F.col("_first")) & (F.col("line_no") < F.col("_last")))
-        .select("file_name", "line_no", drop_final_cr(latin1_text("line")).alias("text"))
+        .select("file_name", "line_no", _without_final_cr(F.col("line")).alias("raw"))
     )
 
 
+def drop_header_trailer(lines: DataFrame) -> DataFrame:
+    """Data lines decoded one byte per character: ``file_name, line_no, text``."""
+    return data_lines(lines).select("file_name", "line_no", latin1_text("raw").alias("text"))
+
+
 def scan_latin1_records(lines: DataFrame) -> DataFrame:
     """Every line decoded one byte per character, final CR removed, with its length."""
     text = drop_final_cr(latin1_text("line"))
     return lines.select("file_name", "line_no", text.alias("text"), F.length(text).alias("n_chars"))
 
 
+def _cuts(leaves: Iterable[Leaf]) -> list[Column]:
+    """Each leaf's characters, cut from the raw bytes and then decoded.
+
+    In Latin-1 a byte is a character, so a byte cut is a character cut; cutting
+    bytes is constant time, while cutting decoded (UTF-8) text has to walk the
+    line from its start for every field.
+    """
+    return [latin1_text(F.substring("raw", lf.pos_ini, lf.pos_fin - lf.pos_ini + 1)) for lf in leaves]
+
+
 def slice_fixed_width(data: DataFrame, leaves: Iterable[Leaf]) -> DataFrame:
     """``fields``: the characters at each leaf's positions, in leaf order,
-    partial or empty past the end of the line, untrimmed."""
-    cuts = [F.substring("text", lf.pos_ini, lf.pos_fin - lf.pos_ini + 1) for lf in leaves]
-    return data.select("file_name", "line_no", F.array(*cuts).alias("fields"))
+    partial or empty past the end of the line, untrimmed. ``data`` holds the
+    raw data lines (see ``data_lines``)."""
+    return data.select("file_name", "line_no", F.array(*_cuts(leaves)).alias("fields"))
 
 
 def _reader_trimmed(fields: Column) -> Column:
@@ -148,11 +173,22 @@ def is_blank_record(trimmed_fields: Column) -> Column:
     return F.forall(trimmed_fields, lambda v: v == "")
 
 
+def _keep_non_blank(df: DataFrame, trimmed: Column) -> DataFrame:
+    """Rows whose trimmed fields are not all empty, with those fields.
+
+    The test and the fields come from one evaluation: the fields are wrapped
+    in a one-element array that is emptied for a blank record and exploded, so
+    the optimizer cannot push the test below the projection and cut every
+    field twice.
+    """
+    one = F.filter(F.array(trimmed), lambda a: F.exists(a, lambda v: v != ""))
+    return df.select("file_name", "line_no", F.explode(one).alias("fields"))
+
+
 def drop_blank_records(sliced: DataFrame) -> DataFrame:
     """Records with at least one non-blank field, each field reader-trimmed.
     A field of only A0 bytes or other Latin-1 whitespace is not blank here."""
-    trimmed = sliced.select("file_name", "line_no", _reader_trimmed(F.col("fields")).alias("fields"))
-    return trimmed.where(~is_blank_record(F.col("fields")))
+    return _keep_non_blank(sliced, _reader_trimmed(F.col("fields")))
 
 
 def null_tokens(records: DataFrame, tokens: Iterable[str] = DEFAULT_NULL_TOKENS) -> DataFrame:
@@ -175,11 +211,12 @@ def parse_records(
 ) -> DataFrame:
     """The parsed batch table: ``file_name, line_no, fields`` (one per leaf).
 
-    One pass: drop edge lines, slice, reader-trim, drop blank records, null
-    tokens, Latin-1 strip. The slicing and cleaning are a single projection.
+    The cuts run in a generated projection over the raw bytes; trimming, the
+    blank test, null tokens and the Latin-1 strip then work element by element
+    on the array, and the blank test and the fields come from one evaluation.
     """
-    data = drop_header_trailer(lines)
-    return strip_fields(null_tokens(drop_blank_records(slice_fixed_width(data, leaves)), tokens))
+    sliced = slice_fixed_width(data_lines(lines), leaves)
+    return strip_fields(null_tokens(drop_blank_records(sliced), tokens))
 
 
 def as_columns(parsed: DataFrame, leaves: list[Leaf], keys: Iterable[str] = ()) -> DataFrame:
@@ -192,7 +229,7 @@ def as_columns(parsed: DataFrame, leaves: list[Leaf], keys: Iterable[str] = ())
 def batch_file_manifest(lines: DataFrame, leaves: list[Leaf]) -> DataFrame:
     """Per file: physical lines, dropped edge lines, dropped blank records, rows written."""
     per_file = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
-    sliced = slice_fixed_width(drop_header_trailer(lines), leaves)
+    sliced = slice_fixed_width(data_lines(lines), leaves)
     blank = is_blank_record(_reader_trimmed(F.col("fields")))
     data = sliced.groupBy("file_name").agg(
         F.count(F.when(blank, 1)).alias("blank_dropped"),
@@ -317,8 +354,10 @@ def trailer_reconciliation(
         is_trl.alias("_has_trailer"),
     )
 
-    body = decoded.join(bounds, "file_name").where(
-        (F.col("line_no") > F.col("_first")) & (F.col("line_no") < F.col("_trailer_no"))
+    body = (
+        lines.join(bounds, "file_name")
+        .where((F.col("line_no") > F.col("_first")) & (F.col("line_no") < F.col("_trailer_no")))
+        .select("file_name", "line_no", _without_final_cr(F.col("line")).alias("raw"))
     )
     sliced = slice_fixed_width(body, leaves)
     trimmed = _reader_trimmed(F.col("fields"))
