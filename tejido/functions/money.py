@@ -34,13 +34,25 @@ def round_half_up(c: Column | str, places: int = 2) -> Column:
     return F.round(_as_col(c), places)
 
 
+def shortest_decimal(price: Column | str) -> Column:
+    """The decimal value of a double's shortest round-trip text.
+
+    A double whose shortest text has at most 15 significant digits is exactly
+    its 15-digit rendering (the 15-digit grid is far coarser than a double's
+    spacing), so that rendering is used whenever it converts back to the same
+    double; other values fall back to the JVM's decimal text of the double.
+    """
+    p = _as_col(price)
+    fifteen = F.format_string("%.15g", p).try_cast(PRICE_DECIMAL)
+    return F.when(fifteen.cast("double") == p, fifteen).otherwise(p.try_cast(PRICE_DECIMAL))
+
+
 def exact_money(quantity: Column | str = "cantidad", price: Column | str = "precio") -> Column:
     """Amount rounded to cents, computed exactly in decimal.
 
-    The double price is taken at the value of its shortest decimal text (the
-    cast goes through that text), so ``3 * 100.005`` is ``300.015`` and rounds to
-    ``300.02``; halves go away from zero.
+    The double price is taken at the value of its shortest decimal text, so
+    ``3 * 100.005`` is ``300.015`` and rounds to ``300.02``; halves go away from
+    zero.
     """
     q = _as_col(quantity).cast(DecimalType(20, 0))
-    p = _as_col(price).try_cast(PRICE_DECIMAL)
-    return F.round(q * p, 2).cast(MONEY_DECIMAL)
+    return F.round(q * shortest_decimal(price), 2).cast(MONEY_DECIMAL)
