@@ -175,3 +175,7 @@ def approx_distinct_tracks_by_market(spark: SparkSession, tables_dir: str) -> Da
 
 def approx_popularity_quantiles_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.approx_popularity_quantiles_by_genre(_all_top(spark, tables_dir))
+
+
+def search_page_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.search_page_copies(_pages(spark, tables_dir))

@@ -205,3 +205,8 @@ def approx_distinct_buyers_by_product(spark: SparkSession, tables_dir: str) -> D
 def approx_top_products_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_sales_tables(spark, tables_dir)
     return E.approx_top_products_heavy_hitters(t.ventas)
+
+
+def sales_late_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, tables_dir)
+    return S.sales_late_entries(t.ventas)

@@ -343,3 +343,25 @@ def kept_items(pages: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
     selected = select_pages(pages, market=None, limit=limit, all_genres=True)
     tracks = project_track_fields(explode_tracks(used_pages(selected, limit)), keep_item=True)
     return dedupe_keep_first(tag_genre_country(tracks))
+
+
+def search_page_copies(pages: DataFrame) -> DataFrame:
+    """Pages landed more than once: how many copies, how many different bodies,
+    the first and last landing, and whether the latest copy holds fewer items
+    than an earlier one (an older, shorter copy landing late)."""
+    parsed = pages.select(
+        "market", "genre", "offset", "fetched_at", F.xxhash64("body").alias("_h"),
+        F.size(F.from_json("body", "tracks struct<items array<string>>").getField("tracks").getField("items")).alias("_n"),
+    )
+    n_items = F.when(F.col("_n") >= 0, F.col("_n")).otherwise(F.lit(0))
+    per_page = parsed.groupBy("market", "genre", "offset").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_distinct("_h").alias("distinct_bodies"),
+        F.min("fetched_at").alias("first_fetched"),
+        F.max("fetched_at").alias("last_fetched"),
+        F.max_by(n_items, F.col("fetched_at")).alias("latest_items"),
+        F.max(n_items).alias("max_items"),
+    )
+    return per_page.where(F.col("copies") >= 2).withColumn(
+        "latest_shorter", F.col("latest_items") < F.col("max_items")
+    )

@@ -22,6 +22,8 @@ def _norm(v):
     if isinstance(v, (float, decimal.Decimal)):
         f = float(v)
         return None if math.isnan(f) else f
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None).isoformat()
     if isinstance(v, (dt.date, dt.datetime)):
         return v.isoformat()
     if isinstance(v, (list, tuple)):

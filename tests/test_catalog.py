@@ -142,3 +142,26 @@ def test_rules_on_built_pages(spark):
     assert by[("pop", "a", "")].album == "" and by[("pop", "a", "")].popularity == 0
     pop = sorted((r.position, r.track_name) for r in top if r.genre == "pop")
     assert pop == [(1, "A"), (2, "a"), (3, "B")]
+
+
+def test_search_page_copies(spark, case):
+    folder, rows = case
+    groups = {}
+    for r in rows:
+        groups.setdefault((r["market"], r["genre"], r["offset"]), []).append(r)
+    expected = []
+    for (m, g, o), copies in groups.items():
+        if len(copies) < 2:
+            continue
+        counts = []
+        for c in copies:
+            _, _, items = ref.parse_body(c["body"])
+            counts.append(len(items) if items is not None else 0)
+        latest = max(range(len(copies)), key=lambda i: copies[i]["fetched_at"])
+        expected.append((
+            m, g, o, len(copies), len({c["body"] for c in copies}),
+            min(c["fetched_at"] for c in copies), max(c["fetched_at"] for c in copies),
+            counts[latest], max(counts), counts[latest] < max(counts),
+        ))
+    actual = jobs.search_page_copies(spark, folder).collect()
+    assert_same_rows(actual, expected)

@@ -33,6 +33,7 @@ JOBS = {
     "product_name_collisions": jobs.product_name_collisions,
     "products_sold_once": jobs.products_sold_once,
     "rank_by_measure": jobs.rank_by_measure,
+    "sales_late_entries": jobs.sales_late_entries,
     "safe_ratio": jobs.safe_ratio,
     "sales_date_quarantine": jobs.sales_date_quarantine,
     "sales_orphan_report": jobs.sales_orphan_report,
