@@ -37,13 +37,15 @@ def _defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_top_songs(top: DataFrame, path: str) -> DataFrame:
     """Write top songs as ``market=<country>/genre_key=<key>/`` CSV folders,
-    replacing only the folders written; return a manifest of them."""
+    replacing only the folders written, and the report of each written
+    (country, genre) with its row count as a table in ``<path>/_manifest``
+    (readers of the folders skip names starting with ``_``)."""
     keyed = top.withColumn("market", F.col("country")).withColumn("genre_key", safe_key_name("genre"))
     csv_sink.write_csv_per_key(keyed, path, ["market", "genre_key"], ["position"])
-    manifest = C.output_manifest(top)
-    for r in manifest.orderBy("country", "genre").collect():
-        log.info("wrote %s/%s (%s): %d rows", r.country, r.genre_key, r.genre, r.rows)
-    return manifest
+    manifest_path = f"{path}/_manifest"
+    C.output_manifest(top).write.mode("overwrite").parquet(manifest_path)
+    log.info("wrote track lists to %s; report in %s", path, manifest_path)
+    return top.sparkSession.read.parquet(manifest_path)
 
 
 def top_songs_by_genre(

@@ -27,7 +27,8 @@ def parsed_table(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[
 
 def fixed_width_to_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the layout, parse every batch file, write the table as CSV
-    (one column per leaf, headed by its name) and report rows per file.
+    (one column per leaf, headed by its name) and report rows per file as a
+    table in ``<out>/_manifest``.
 
     The parsed rows are checkpointed once; the CSV, the report and the
     returned rows all read that copy.
@@ -37,8 +38,9 @@ def fixed_width_to_table(spark: SparkSession, tables_dir: str, out_dir: str | No
     parsed = parsed.checkpoint(eager=True)
     out = out_dir or job_dir(spark, "fixed_width_table", fresh=True)
     write_csv(W.as_columns(parsed, leaves), out)
-    for r in parsed.groupBy("file_name").count().orderBy("file_name").collect():
-        log.info("%s: %d rows written", r.file_name, r["count"])
+    report = parsed.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_written"))
+    report.write.mode("overwrite").parquet(f"{out}/_manifest")
+    log.info("parsed table written to %s; rows per file in %s/_manifest", out, out)
     return parsed
 
 
