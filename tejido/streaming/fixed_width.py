@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tejido.functions.text import DEFAULT_NULL_TOKENS
-from tejido.plans.fixed_width import Leaf, parse_records
+from tejido.plans.fixed_width import Leaf, collect_leaves, parse_records
 from tejido.sources.batch_lines import BATCH_LINES_SCHEMA
 
 
@@ -64,15 +64,16 @@ def ingest_batch(
 def fixed_width_file_stream(
     spark: SparkSession,
     landing: str,
-    leaves: list[Leaf],
+    layout: DataFrame,
     table: str,
     ledger: str,
     checkpoint: str,
     files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Ingest every batch file landed so far (resuming from ``checkpoint``) and
-    return the parsed table. ``leaves`` come from ``collect_leaves``, which
-    rejects an unusable layout before anything is read."""
+    return the parsed table. The layout is validated before the stream starts;
+    an unusable layout raises ``LayoutError`` and nothing is read."""
+    leaves = collect_leaves(layout)
     query = (
         read_lines_stream(spark, landing, files_per_batch)
         .writeStream.option("checkpointLocation", checkpoint)

@@ -9,7 +9,6 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from tejido.plans.fixed_width import Leaf
 from tejido.streaming import catalog as catalog_stream
 from tejido.streaming import fixed_width as fixed_width_stream
 from tejido.streaming import sales as sales_stream
@@ -53,7 +52,10 @@ def test_top_songs_stream_fills_gaps_and_replaces_copies(spark, scratch):
 def test_fixed_width_stream_ingests_each_file_once(spark, scratch):
     landing, table, ledger, ckpt = (f"{scratch}/{x}" for x in ("in", "table", "ledger", "ckpt"))
     pattern = f"{landing}/*/*.parquet"
-    leaves = [Leaf(1, "campo_1", 1, 3, "N"), Leaf(2, "campo_2", 4, 5, "A")]
+    layout = spark.createDataFrame(
+        [(1, "1", "a", "03", "N", None, 1, 3, 3), (2, "2", "b", "03", "A", None, 4, 5, 2), (3, "3", "g", "02", "GRP", None, 1, 5, 5)],
+        "row_no bigint, elm string, campo string, niv string, formato string, tipo string, pos_ini int, pos_fin int, longitud int",
+    )
     schema = "file_name string, line_no bigint, line binary"
 
     def file_rows(name, records):
@@ -61,14 +63,14 @@ def test_fixed_width_stream_ingests_each_file_once(spark, scratch):
         return [(name, i + 1, bytearray(b)) for i, b in enumerate(lines)]
 
     _land(spark, file_rows("a.txt", [b"001xy", b"     ", b"002NA"]), schema, landing)
-    got = fixed_width_stream.fixed_width_file_stream(spark, pattern, leaves, table, ledger, ckpt)
+    got = fixed_width_stream.fixed_width_file_stream(spark, pattern, layout, table, ledger, ckpt)
     assert sorted((r.file_name, r.line_no, tuple(r.fields)) for r in got.collect()) == [
         ("a.txt", 2, ("001", "xy")),
         ("a.txt", 4, ("002", None)),
     ]
     _land(spark, file_rows("b.txt", [b"003zz"]), schema, landing)
     _land(spark, file_rows("a.txt", [b"999qq"]), schema, landing)
-    got = fixed_width_stream.fixed_width_file_stream(spark, pattern, leaves, table, ledger, ckpt)
+    got = fixed_width_stream.fixed_width_file_stream(spark, pattern, layout, table, ledger, ckpt)
     assert sorted((r.file_name, r.line_no) for r in got.collect()) == [("a.txt", 2), ("a.txt", 4), ("b.txt", 2)]
 
 
