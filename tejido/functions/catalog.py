@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tejido.functions.columns import as_col
+
 # The part of a response body that is read; items stay JSON text.
 BODY_SCHEMA = "tracks struct<total bigint, items array<string>>"
 
@@ -32,13 +34,10 @@ DEFAULT_LIMIT = 50
 PAGE_SIZE = 10
 
 
-def _as_col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def is_json_object(body: Column | str) -> Column:
-    """True when the text parses as a JSON object, false otherwise (never null)."""
-    return F.from_json(_as_col(body), "map<string,string>").isNotNull()
+    """True when the text parses as a JSON object, false otherwise (never null).
+    Only the top-level keys are read, not the values."""
+    return F.json_object_keys(as_col(body)).isNotNull()
 
 
 def has_key(keys: Column, key: str) -> Column:
@@ -49,10 +48,5 @@ def has_key(keys: Column, key: str) -> Column:
 def join_artist_names(artists: Column | str) -> Column:
     """Non-null, non-empty artist names in array order joined with ``", "``;
     ``""`` when none remain or the array is absent or null."""
-    names = F.filter(_as_col(artists).getField("name"), lambda n: n != "")
+    names = F.filter(as_col(artists).getField("name"), lambda n: n != "")
     return F.coalesce(F.concat_ws(", ", names), F.lit(""))
-
-
-def with_default(present: Column, value: Column, default: Column) -> Column:
-    """``value`` when its key is present (even if null), else ``default``."""
-    return F.when(present, value).otherwise(default)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+
+from tejido.functions.columns import as_col
 from pyspark.sql.types import DecimalType
 
 # Decimal used to carry a double price exactly as its shortest decimal text.
@@ -15,23 +17,19 @@ PRICE_DECIMAL = DecimalType(38, 12)
 MONEY_DECIMAL = DecimalType(38, 2)
 
 
-def _as_col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def money(quantity: Column | str = "cantidad", price: Column | str = "precio") -> Column:
     """Amount of one sale line as a double; null if either factor is null."""
-    return _as_col(quantity) * _as_col(price)
+    return as_col(quantity) * as_col(price)
 
 
 def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """Fractional division that is null, never an error, when the divisor is 0 or null."""
-    return F.try_divide(_as_col(numerator).cast("double"), _as_col(denominator).cast("double"))
+    return F.try_divide(as_col(numerator).cast("double"), as_col(denominator).cast("double"))
 
 
 def round_half_up(c: Column | str, places: int = 2) -> Column:
     """Round halves away from zero (``round``, not banker's ``bround``)."""
-    return F.round(_as_col(c), places)
+    return F.round(as_col(c), places)
 
 
 def shortest_decimal(price: Column | str) -> Column:
@@ -42,7 +40,7 @@ def shortest_decimal(price: Column | str) -> Column:
     spacing), so that rendering is used whenever it converts back to the same
     double; other values fall back to the JVM's decimal text of the double.
     """
-    p = _as_col(price)
+    p = as_col(price)
     fifteen = F.format_string("%.15g", p).try_cast(PRICE_DECIMAL)
     return F.when(fifteen.cast("double") == p, fifteen).otherwise(p.try_cast(PRICE_DECIMAL))
 
@@ -54,5 +52,5 @@ def exact_money(quantity: Column | str = "cantidad", price: Column | str = "prec
     ``3 * 100.005`` is ``300.015`` and rounds to ``300.02``; halves go away from
     zero.
     """
-    q = _as_col(quantity).cast(DecimalType(20, 0))
+    q = as_col(quantity).cast(DecimalType(20, 0))
     return F.round(q * shortest_decimal(price), 2).cast(MONEY_DECIMAL)

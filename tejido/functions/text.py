@@ -11,6 +11,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tejido.functions.columns import as_col
+
 # Whitespace that a fixed-width reader trims before it looks at a value:
 # space, tab, carriage return and line feed.
 READER_WHITESPACE = " \t\r\n"
@@ -43,13 +45,9 @@ DEFAULT_NULL_TOKENS = (
 )
 
 
-def _as_col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def trim_chars(c: Column | str, chars: str) -> Column:
     """Remove every character of ``chars`` from both ends of ``c``."""
-    return F.btrim(_as_col(c), F.lit(chars))
+    return F.btrim(as_col(c), F.lit(chars))
 
 
 def reader_trim(c: Column | str) -> Column:
@@ -64,22 +62,22 @@ def strip_latin1(c: Column | str) -> Column:
 
 def null_if_token(c: Column | str, tokens: Iterable[str] = DEFAULT_NULL_TOKENS) -> Column:
     """Null when ``c`` equals one of ``tokens`` exactly; otherwise ``c`` unchanged."""
-    c = _as_col(c)
+    c = as_col(c)
     return F.when(~c.isin(list(tokens)), c)
 
 
 def safe_key_name(c: Column | str) -> Column:
     """File-safe key: every character that is not a Unicode letter, a Unicode
     decimal digit, ``_`` or ``-`` becomes one ``_``. The length is unchanged."""
-    return F.regexp_replace(_as_col(c), r"[^\p{L}\p{Nd}_\-]", "_")
+    return F.regexp_replace(as_col(c), r"[^\p{L}\p{Nd}_\-]", "_")
 
 
 def drop_final_cr(c: Column | str) -> Column:
     """Remove one carriage return at the end of a line, if present."""
-    c = _as_col(c)
+    c = as_col(c)
     return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def latin1_text(raw: Column | str) -> Column:
     """Decode bytes so that each byte is exactly one character (ISO-8859-1)."""
-    return F.decode(_as_col(raw), "ISO-8859-1")
+    return F.decode(as_col(raw), "ISO-8859-1")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tejido.functions.catalog import BODY_SCHEMA
+from tejido.functions.catalog import BODY_SCHEMA, is_json_object
 
 ENVELOPE_SCHEMA = "genre string, market string, offset bigint, fetched_at timestamp, body string"
 
@@ -37,7 +37,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         "market",
         "offset",
         "fetched_at",
-        F.json_object_keys("body").isNotNull().alias("parsed"),
+        is_json_object("body").alias("parsed"),
         F.from_json("body", BODY_SCHEMA).getField("tracks").alias("_tracks"),
     )
     parsed = F.col("parsed")
