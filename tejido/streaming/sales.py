@@ -50,12 +50,23 @@ def city_month_totals(sales: DataFrame, clientes: DataFrame) -> DataFrame:
     )
 
 
-def start_totals(totals: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Run a streaming aggregation in update mode into a change log."""
+COMPACT_EVERY = 20
+
+
+def start_totals(
+    totals: DataFrame,
+    keys: list[str],
+    output: str,
+    checkpoint: str,
+    available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
+) -> StreamingQuery:
+    """Run a streaming aggregation in update mode into a change log keyed by
+    ``keys``, compacted every ``compact_every`` batches."""
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda changes, batch_id: write_changes(changes, batch_id, output))
+        .foreachBatch(lambda changes, batch_id: write_changes(changes, batch_id, output, keys, compact_every))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -70,16 +81,19 @@ def customer_spend_stream(
     output: str,
     checkpoint: str,
     files_per_batch: int | None = 1,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Consume every sale file landed so far (resuming from ``checkpoint``) and
     return each buying customer's current totals."""
     query = start_totals(
         customer_totals(read_sales_stream(spark, landing, files_per_batch), clientes, productos),
+        ["id_cliente", "nombre", "ciudad"],
         output,
         checkpoint,
+        compact_every=compact_every,
     )
     query.awaitTermination()
-    return current_rows(spark, output, ["id_cliente"]).select(
+    return current_rows(spark, output, ["id_cliente", "nombre", "ciudad"]).select(
         "id_cliente", "nombre", "ciudad", "num_compras", "unidades_totales", "monto_total"
     )
 
@@ -91,11 +105,16 @@ def sales_city_month_stream(
     output: str,
     checkpoint: str,
     files_per_batch: int | None = 1,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Consume every sale file landed so far and return current city and
     month activity."""
     query = start_totals(
-        city_month_totals(read_sales_stream(spark, landing, files_per_batch), clientes), output, checkpoint
+        city_month_totals(read_sales_stream(spark, landing, files_per_batch), clientes),
+        ["ciudad", "mes"],
+        output,
+        checkpoint,
+        compact_every=compact_every,
     )
     query.awaitTermination()
     return current_rows(spark, output, ["ciudad", "mes"]).select("ciudad", "mes", "transacciones", "unidades")

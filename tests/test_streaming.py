@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -80,9 +81,15 @@ def test_sales_stream_updates_old_months(spark, scratch):
     clientes = spark.createDataFrame([(1, "a", 1, "X"), (2, "b", 1, None)], "id_cliente bigint, nombre string, edad bigint, ciudad string")
     schema = "id_venta bigint, id_cliente bigint, id_producto bigint, fecha string, cantidad bigint"
     _land(spark, [(1, 1, 1, "2024-01-10", 2), (2, 2, 1, "2024-05-01", 1)], schema, landing)
-    sales_stream.sales_city_month_stream(spark, pattern, clientes, out, ckpt)
-    _land(spark, [(3, 1, 1, "2024-01-20", 3), (4, 9, 1, "2024-01-20", 3), (5, 1, 1, "bad", None)], schema, landing)
-    got = sales_stream.sales_city_month_stream(spark, pattern, clientes, out, ckpt)
+    sales_stream.sales_city_month_stream(spark, pattern, clientes, out, ckpt, compact_every=2)
+    _land(spark, [(3, 1, 1, "2024-01-20", 3), (4, 9, 1, "2024-01-20", 3)], schema, landing)
+    _land(spark, [(5, 1, 1, "bad", None)], schema, landing)
+    _land(spark, [(6, 2, 1, "2024-05-02", None)], schema, landing)
+    _land(spark, [(7, 2, 1, "2024-05-03", None)], schema, landing)
+    sales_stream.sales_city_month_stream(spark, pattern, clientes, out, ckpt, compact_every=2)
+    _land(spark, [(8, 2, 1, "2024-05-04", None)], schema, landing)
+    got = sales_stream.sales_city_month_stream(spark, pattern, clientes, out, ckpt, compact_every=2)
     rows = sorted(((r.ciudad or ""), (r.mes or ""), r.transacciones, r.unidades) for r in got.collect())
-    assert rows == [("", "2024-05", 1, 1), ("X", "", 1, None), ("X", "2024-01", 2, 5)]
+    assert rows == [("", "2024-05", 4, 1), ("X", "", 1, None), ("X", "2024-01", 2, 5)]
+    assert len(list(Path(out, "_snapshots").iterdir())) >= 2
     assert got.where(F.col("ciudad").isNull()).count() == 1
