@@ -28,14 +28,20 @@ def global_positions(
     """Add ``name`` (BIGINT), numbering rows 1..n by ``order``.
 
     ``order`` must be a total order (end it with a unique key); then the
-    numbering does not depend on how the data is split.
+    numbering does not depend on how the data is split. Without
+    ``num_partitions`` adaptive execution sizes the range partitions (it only
+    merges neighbouring ranges, which keeps the order).
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_keys = [o for o in order]
+    sort_keys = list(order)
+    by_range = (
+        df.repartitionByRange(num_partitions, *sort_keys)
+        if num_partitions
+        else df.repartitionByRange(*sort_keys)
+    )
     ordered = (
-        df.repartitionByRange(n, *sort_keys)
+        by_range
         .sortWithinPartitions(*sort_keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
