@@ -421,19 +421,21 @@ def product_name_collisions(productos: DataFrame, ventas: DataFrame) -> DataFram
 
 def sales_late_entries(ventas: DataFrame, neighbours: int = 1000, min_days: int = 60) -> DataFrame:
     """Sales entered late: a valid date at least ``min_days`` before the latest
-    valid date among the ``neighbours`` ids just below it.
-
-    Ids are cut into buckets of ``neighbours`` ids; each row also goes to the
-    next bucket as context, so a window per bucket sees every id in
-    ``[id - neighbours, id - 1]``. Buckets hold a fixed number of ids, so no
-    window partition grows with the data.
+    valid date among the ids just below it, from the start of the previous
+    block of ``neighbours`` ids (block ``floor(id / neighbours)``) up to
+    ``id - 1``.
+
+    Each row also goes to the next block as context, so one running maximum per
+    block (a window frame Spark extends row by row) sees exactly those ids.
+    Blocks hold a fixed number of ids, so no window partition grows with the
+    data.
     """
     dated = ventas.select("id_venta", "fecha", iso_date("fecha").alias("_d"))
     bucket = F.floor(F.col("id_venta") / neighbours)
     rows = dated.select("*", bucket.alias("_b"), F.lit(True).alias("_own")).unionByName(
         dated.select("*", (bucket + 1).alias("_b"), F.lit(False).alias("_own"))
     )
-    before = Window.partitionBy("_b").orderBy("id_venta").rangeBetween(-neighbours, -1)
+    before = Window.partitionBy("_b").orderBy("id_venta").rowsBetween(Window.unboundedPreceding, -1)
     flagged = rows.withColumn("vecinos_max", F.max("_d").over(before)).where("_own")
     return flagged.select(
         "id_venta",
