@@ -110,11 +110,13 @@ def pagerank(
         .where(F.col("u") != F.col("v"))
         .distinct()
     )
-    directed = _both_ways(pairs).checkpoint(eager=True)
+    directed = _both_ways(pairs)
     degree = directed.groupBy("u").agg(F.count(F.lit(1)).cast("double").alias("deg"))
-    linked = vertices.join(degree, vertices["vertex"] == degree["u"]).select("vertex", "deg").checkpoint(
-        eager=True
-    )
+    # Each edge u -> v carries 1 / degree(u); every vertex with an edge has a
+    # neighbour with a positive score, so it always receives a share and the
+    # shares alone list all linked vertices.
+    weights = directed.join(degree, "u").select("u", "v", (1.0 / F.col("deg")).alias("w")).checkpoint(eager=True)
+    linked = degree.select(F.col("u").alias("vertex")).checkpoint(eager=True)
     n = vertices.count()
     if n == 0:
         return vertices.select("vertex", F.lit(None).cast("double").alias("score"))
@@ -122,17 +124,20 @@ def pagerank(
     n_alone = n - n_linked
 
     alone_score = 1.0 / n
-    ranks = linked.select("vertex", "deg", F.lit(1.0 / n).alias("score"))
+    ranks = linked.select("vertex", F.lit(1.0 / n).alias("score"))
     step = 0
     while step < max_iter:
         start, start_alone = ranks, alone_score
         current = ranks
         for _ in range(steps_per_round):
             spread = (1.0 - damping) / n + damping * n_alone * alone_score / n
-            share = current.select(F.col("vertex").alias("u"), (F.col("score") / F.col("deg")).alias("share"))
-            received = directed.join(share, "u").groupBy("v").agg(F.sum("share").alias("got"))
-            current = linked.join(received, linked["vertex"] == received["v"], "left").select(
-                "vertex", "deg", (F.lit(spread) + damping * F.coalesce(F.col("got"), F.lit(0.0))).alias("score")
+            received = (
+                weights.join(current, weights["u"] == current["vertex"])
+                .groupBy("v")
+                .agg(F.sum(F.col("score") * F.col("w")).alias("got"))
+            )
+            current = received.select(
+                F.col("v").alias("vertex"), (F.lit(spread) + damping * F.col("got")).alias("score")
             )
             alone_score = spread
             step += 1
