@@ -20,7 +20,7 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[W.Lea
     return read_batch_lines(spark, tables_dir), W.collect_leaves(read_layout(spark, tables_dir))
 
 
-def parsed_table(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[W.Leaf]]:
+def _parsed_table(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[W.Leaf]]:
     lines, leaves = _inputs(spark, tables_dir)
     return W.parse_records(lines, leaves), leaves
 
@@ -34,7 +34,7 @@ def fixed_width_to_table(spark: SparkSession, tables_dir: str, out_dir: str | No
     returned rows all read that copy.
     """
     ensure_checkpoint_dir(spark)
-    parsed, leaves = parsed_table(spark, tables_dir)
+    parsed, leaves = _parsed_table(spark, tables_dir)
     parsed = parsed.checkpoint(eager=True)
     out = out_dir or job_dir(spark, "fixed_width_table", fresh=True)
     write_csv(W.as_columns(parsed, leaves), out)
@@ -47,7 +47,7 @@ def fixed_width_to_table(spark: SparkSession, tables_dir: str, out_dir: str | No
 def write_csv_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the parsed table as one CSV output (record key, then one column
     per leaf), replacing earlier output, and read it back as ``fields``."""
-    parsed, leaves = parsed_table(spark, tables_dir)
+    parsed, leaves = _parsed_table(spark, tables_dir)
     out = out_dir or job_dir(spark, "fixed_width_csv", fresh=True)
     write_csv(W.as_columns(parsed, leaves, ["file_name", "line_no"]), out)
     schema = "file_name string, line_no bigint, " + ", ".join(f"`{lf.name}` string" for lf in leaves)
@@ -98,12 +98,12 @@ def batch_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fixed_width_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed, leaves = parsed_table(spark, tables_dir)
+    parsed, leaves = _parsed_table(spark, tables_dir)
     return W.fixed_width_field_profile(parsed, leaves)
 
 
 def numeric_field_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed, leaves = parsed_table(spark, tables_dir)
+    parsed, leaves = _parsed_table(spark, tables_dir)
     return W.numeric_field_validation(parsed, leaves)
 
 
