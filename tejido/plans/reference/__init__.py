@@ -1,4 +1,4 @@
-"""DuckDB SQL that states what each sales query returns, one file per query.
+"""DuckDB SQL that states what a query returns, one file per query.
 
 The SQL is a second, independent statement of the semantics (valid ISO dates,
 null groups, orphan handling) used to test the Spark plans; it is not executed

@@ -1,10 +1,12 @@
-"""Every sales query against its DuckDB reference SQL, on clean and odd tables."""
+"""Every query with reference SQL against DuckDB, on clean and odd tables."""
 
 from __future__ import annotations
 
 import pytest
 from helpers import assert_same_rows, duck
 
+from tejido.jobs import catalog as catalog_jobs
+from tejido.jobs import fixed_width as fixed_width_jobs
 from tejido.jobs import sales as jobs
 from tejido.plans.reference import reference_names, reference_sql
 
@@ -44,8 +46,24 @@ JOBS = {
 }
 
 
+OTHER_JOBS = {
+    "safe_key_name": (catalog_jobs.safe_key_name_job, ("search_pages",)),
+    "layout_leaf_fields": (fixed_width_jobs.layout_leaf_fields, ("record_layout",)),
+    "layout_validation": (fixed_width_jobs.layout_validation, ("record_layout",)),
+}
+
+
 def test_every_reference_has_a_job():
-    assert sorted(JOBS) == reference_names()
+    assert sorted([*JOBS, *OTHER_JOBS]) == reference_names()
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+@pytest.mark.parametrize("name", sorted(OTHER_JOBS))
+def test_other_matches_reference(spark, request, folder, name):
+    path = request.getfixturevalue(folder)
+    job, tables = OTHER_JOBS[name]
+    expected = duck(path, tables).execute(reference_sql(name)).fetchall()
+    assert_same_rows(job(spark, path).collect(), expected)
 
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
