@@ -133,3 +133,16 @@ def test_raw_files_many_splits(spark, scratch):
     assert len(parsed) == 3 * 3001
     rec = next(r for r in parsed if r.file_name == "f0.txt" and r.line_no == 2)
     assert list(rec.fields) == ["00000", "ñÃ±", None]
+
+
+def test_raw_files_packed_in_one_partition(spark, scratch):
+    # Made-up small files: several land in one scan partition.
+    expected = {}
+    for k in range(5):
+        lines = [b"HDR", *[b"%d-%03d" % (k, i) for i in range(k + 2)], b"TRL"]
+        with open(f"{scratch}/s{k}.txt", "wb") as fh:
+            fh.write(b"\n".join(lines) + b"\n")
+        for n, raw in enumerate(lines, 1):
+            expected[(f"s{k}.txt", n)] = raw
+    got = {(r.file_name, r.line_no): bytes(r.line) for r in read_batch_files(spark, scratch).collect()}
+    assert got == expected
