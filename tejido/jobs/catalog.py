@@ -30,6 +30,11 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_search_pages(spark, table_path(tables_dir, "search_pages"))
 
 
+def _landed(spark: SparkSession, tables_dir: str, pages_path: str | None, fmt: str) -> DataFrame:
+    """The ``search_pages`` table, or landed pages at ``pages_path`` in ``fmt``."""
+    return read_search_pages(spark, pages_path, fmt) if pages_path else _pages(spark, tables_dir)
+
+
 def _defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Selected pages for the default genres and market."""
     return C.select_pages(_pages(spark, tables_dir))
@@ -56,15 +61,20 @@ def top_songs_by_genre(
     limit: int = DEFAULT_LIMIT,
     out_dir: str | None = None,
     all_genres: bool = False,
+    pages_path: str | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Build the per-market, per-genre track lists, write them as CSV folders
     and return the rows written.
 
-    The result is checkpointed before the write, so the write and the
-    returned rows come from one computation that survives a lost executor.
+    Pages come from the ``search_pages`` table, or from ``pages_path`` (Parquet
+    or JSON lines, see ``read_search_pages``). The result is checkpointed
+    before the write, so the write and the returned rows come from one
+    computation that survives a lost executor.
     """
     ensure_checkpoint_dir(spark)
-    top = C.top_songs_by_genre(_pages(spark, tables_dir), genres, market, limit, all_genres)
+    pages = _landed(spark, tables_dir, pages_path, fmt)
+    top = C.top_songs_by_genre(pages, genres, market, limit, all_genres)
     top = top.checkpoint(eager=True)
     write_top_songs(top, out_dir or job_dir(spark, "top_songs_by_genre", fresh=True))
     return top

@@ -10,31 +10,38 @@ from pyspark.sql import functions as F
 
 from tejido.plans import fixed_width as W
 from tejido.sinks.csv import read_csv, write_csv
-from tejido.sources.batch_lines import read_batch_lines, read_layout
+from tejido.sources.batch_lines import read_batch_files, read_batch_lines, read_layout
 from tejido.storage import ensure_checkpoint_dir, job_dir
 
 log = logging.getLogger(__name__)
 
 
-def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[W.Leaf]]:
-    return read_batch_lines(spark, tables_dir), W.collect_leaves(read_layout(spark, tables_dir))
+def _inputs(spark: SparkSession, tables_dir: str, files: str | None = None) -> tuple[DataFrame, list[W.Leaf]]:
+    """Batch lines (from the ``batch_lines`` table, or from raw files at
+    ``files``) and the validated leaf fields of the ``record_layout`` table."""
+    lines = read_batch_files(spark, files) if files else read_batch_lines(spark, tables_dir)
+    return lines, W.collect_leaves(read_layout(spark, tables_dir))
 
 
-def _parsed_table(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[W.Leaf]]:
-    lines, leaves = _inputs(spark, tables_dir)
+def _parsed_table(spark: SparkSession, tables_dir: str, files: str | None = None) -> tuple[DataFrame, list[W.Leaf]]:
+    lines, leaves = _inputs(spark, tables_dir, files)
     return W.parse_records(lines, leaves), leaves
 
 
-def fixed_width_to_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def fixed_width_to_table(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, files: str | None = None
+) -> DataFrame:
     """Validate the layout, parse every batch file, write the table as CSV
     (one column per leaf, headed by its name) and report rows per file as a
     table in ``<out>/_manifest``.
 
-    The parsed rows are checkpointed once; the CSV, the report and the
-    returned rows all read that copy.
+    With ``files`` the raw batch files at that path are read (split across
+    tasks) instead of the ``batch_lines`` table. The parsed rows are
+    checkpointed once; the CSV, the report and the returned rows all read that
+    copy.
     """
     ensure_checkpoint_dir(spark)
-    parsed, leaves = _parsed_table(spark, tables_dir)
+    parsed, leaves = _parsed_table(spark, tables_dir, files)
     parsed = parsed.checkpoint(eager=True)
     out = out_dir or job_dir(spark, "fixed_width_table", fresh=True)
     write_csv(W.as_columns(parsed, leaves), out)

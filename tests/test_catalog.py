@@ -165,3 +165,11 @@ def test_search_page_copies(spark, case):
         ))
     actual = jobs.search_page_copies(spark, folder).collect()
     assert_same_rows(actual, expected)
+
+
+def test_top_songs_from_json_lines(spark, sf01, scratch):
+    pages = read_search_pages(spark, f"{sf01}/search_pages.parquet")
+    pages.write.json(f"{scratch}/landed")
+    from_json_lines = jobs.top_songs_by_genre(spark, sf01, pages_path=f"{scratch}/landed", fmt="json", out_dir=f"{scratch}/o1")
+    from_table = jobs.top_songs_by_genre(spark, sf01, out_dir=f"{scratch}/o2")
+    assert_same_rows(from_json_lines.collect(), from_table.collect())

@@ -146,3 +146,14 @@ def test_raw_files_packed_in_one_partition(spark, scratch):
             expected[(f"s{k}.txt", n)] = raw
     got = {(r.file_name, r.line_no): bytes(r.line) for r in read_batch_files(spark, scratch).collect()}
     assert got == expected
+
+
+def test_job_reads_raw_files(spark, sf01, scratch):
+    # The lines of the given table written back out as raw files.
+    per_file = ref.files(sf01)
+    for name, lines in per_file.items():
+        with open(f"{scratch}/{name}", "wb") as fh:
+            fh.write(b"\n".join(raw for _, raw in lines) + b"\n")
+    from_files = jobs.fixed_width_to_table(spark, sf01, out_dir=f"{scratch}/o1", files=f"{scratch}/*.txt")
+    expected = [(f, n, tuple(v)) for f, n, v in ref.parsed(sf01)]
+    assert_same_rows(_rows(from_files), expected)
