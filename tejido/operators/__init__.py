@@ -1,5 +1,6 @@
 """Reusable operators: distributed global ordering, sketches and graph algorithms."""
 
 from tejido.operators.ordering import global_positions, rank_with_ties, top_k
+from tejido.operators.partitioning import spread
 
-__all__ = ["global_positions", "rank_with_ties", "top_k"]
+__all__ = ["global_positions", "rank_with_ties", "spread", "top_k"]

@@ -28,20 +28,16 @@ def global_positions(
     """Add ``name`` (BIGINT), numbering rows 1..n by ``order``.
 
     ``order`` must be a total order (end it with a unique key); then the
-    numbering does not depend on how the data is split. Without
-    ``num_partitions`` adaptive execution sizes the range partitions (it only
-    merges neighbouring ranges, which keeps the order).
+    numbering does not depend on how the data is split. The rows are cut into
+    ``num_partitions`` ranges (default ``spark.sql.shuffle.partitions``, which
+    is sized for the cluster), all sorted in parallel.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     sort_keys = list(order)
-    by_range = (
-        df.repartitionByRange(num_partitions, *sort_keys)
-        if num_partitions
-        else df.repartitionByRange(*sort_keys)
-    )
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
-        by_range
+        df.repartitionByRange(n, *sort_keys)
         .sortWithinPartitions(*sort_keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())

@@ -1,0 +1,23 @@
+"""Keeping narrow, CPU-heavy work parallel."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` with at least ``min_partitions`` partitions (default: the
+    cluster's default parallelism).
+
+    A small or unsplittable input (one Parquet row group, one compressed file)
+    is scanned by one task, and work with no shuffle after the scan, such as
+    cutting fixed-width records, would then run on one core. Such an input is
+    spread round-robin; an input already split at least that finely is
+    returned unchanged, so large inputs pay no extra shuffle. Call it on a
+    plan without shuffles (a scan), whose partition count is known without
+    running anything.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
