@@ -93,3 +93,20 @@ def test_sales_stream_updates_old_months(spark, scratch):
     assert rows == [("", "2024-05", 4, 1), ("X", "", 1, None), ("X", "2024-01", 2, 5)]
     assert len(list(Path(out, "_snapshots").iterdir())) >= 2
     assert got.where(F.col("ciudad").isNull()).count() == 1
+
+
+def test_top_songs_stream_writes_csv_folders(spark, scratch):
+    from tejido.sinks.csv import read_csv
+
+    landing = f"{scratch}/in"
+    _land(spark, [_page("pop", 0, [("a, b", 5), ('say "hi"', 3)], "2024-12-01 00:00:00"),
+                  _page("música r&b", 0, [("m", 1)], "2024-12-01 00:00:00")], ENVELOPE, landing)
+    catalog_stream.top_songs_by_genre_stream(
+        spark, f"{landing}/*/*.parquet", f"{scratch}/store", f"{scratch}/out", f"{scratch}/ckpt"
+    )
+    schema = (
+        "track_name string, artist string, album string, popularity bigint, duration_ms bigint, "
+        "genre string, country string, position int, market string, genre_key string"
+    )
+    rows = sorted((r.genre_key, r.position, r.track_name) for r in read_csv(spark, f"{scratch}/out", schema).collect())
+    assert rows == [("música_r_b", 1, "m"), ("pop", 1, "a, b"), ("pop", 2, 'say "hi"')]
