@@ -173,3 +173,15 @@ def test_top_songs_from_json_lines(spark, sf01, scratch):
     from_json_lines = jobs.top_songs_by_genre(spark, sf01, pages_path=f"{scratch}/landed", fmt="json", out_dir=f"{scratch}/o1")
     from_table = jobs.top_songs_by_genre(spark, sf01, out_dir=f"{scratch}/o2")
     assert_same_rows(from_json_lines.collect(), from_table.collect())
+
+
+def test_csv_folders_read_back_exactly(spark, sf01, scratch):
+    from tejido.sinks.csv import read_csv
+
+    top = jobs.top_songs_by_genre(spark, sf01, market=None, all_genres=True, out_dir=f"{scratch}/out")
+    back = read_csv(spark, f"{scratch}/out", jobs.OUTPUT_SCHEMA).drop("market", "genre_key")
+
+    def blank_as_null(rows):
+        return [tuple(None if v == "" else v for v in r) for r in rows]
+
+    assert_same_rows(blank_as_null(back.collect()), blank_as_null(top.collect()))
