@@ -21,6 +21,7 @@ def credited_names(items: DataFrame) -> DataFrame:
 
 
 def artist_vertices(credits: DataFrame) -> DataFrame:
+    """Every credited artist name once, as ``vertex``."""
     return credits.select(F.explode("names").alias("vertex")).distinct()
 
 
