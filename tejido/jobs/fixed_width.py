@@ -122,3 +122,9 @@ def encoding_anomaly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trailer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, leaves = _inputs(spark, tables_dir)
     return W.trailer_reconciliation(lines, leaves)
+
+
+def fixed_width_hot_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    parsed, leaves = _parsed_table(spark, tables_dir)
+    return W.fixed_width_hot_values(parsed.checkpoint(eager=True), leaves)

@@ -393,3 +393,20 @@ def trailer_reconciliation(
         actual_amount.alias("actual_amount"),
         status.alias("status"),
     )
+
+
+def fixed_width_hot_values(parsed: DataFrame, leaves: list[Leaf], share: float = 0.05) -> DataFrame:
+    """Per leaf field, the non-null values held by at least ``share`` of the
+    records: ``name, value, records, fraction``.
+
+    Counts are exact: each (field, value) pair is counted with an aggregation
+    that combines map-side, so a value held by most records costs one row per
+    task before the shuffle. The record total is counted first (one number
+    comes back to the driver) and applied as a literal threshold.
+    """
+    total = parsed.count()
+    values = field_values(parsed, leaves).where(F.col("value").isNotNull())
+    counts = values.groupBy("name", "value").agg(F.count(F.lit(1)).alias("records"))
+    return counts.where(F.col("records") >= F.lit(share * total)).select(
+        "name", "value", "records", (F.col("records") / F.lit(max(total, 1))).alias("fraction")
+    )

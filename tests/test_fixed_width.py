@@ -157,3 +157,11 @@ def test_job_reads_raw_files(spark, sf01, scratch):
     from_files = jobs.fixed_width_to_table(spark, sf01, out_dir=f"{scratch}/o1", files=f"{scratch}/*.txt")
     expected = [(f, n, tuple(v)) for f, n, v in ref.parsed(sf01)]
     assert_same_rows(_rows(from_files), expected)
+
+
+def test_hot_values(spark, folder):
+    lv = ref.leaves(folder)
+    rows = list(ref.parsed(folder))
+    counts = Counter((lf["name"], v) for _, _, vals in rows for lf, v in zip(lv, vals) if v is not None)
+    expected = [(n, v, c, c / len(rows)) for (n, v), c in counts.items() if c >= 0.05 * len(rows)]
+    assert_same_rows(jobs.fixed_width_hot_values(spark, folder).collect(), expected)
