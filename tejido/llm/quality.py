@@ -63,6 +63,8 @@ def train(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> boosting.Fo
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")
     made = lambda column: [pa.array(list(statistics(column)), pa.list_(pa.float32()))]
     rows = with_text_columns(texts, "text", made, [T.StructField("x", T.ArrayType(T.FloatType()))], ["label"]).toArrow()
+    if not rows.num_rows:
+        return boosting.fit(np.zeros((0, 1)), np.zeros(0))
     x = np.array(rows.column("x").to_pylist(), np.float32).reshape(rows.num_rows, -1)
     y = rows.column("label").to_numpy().astype(float)
     order = np.lexsort((*x.T, y))

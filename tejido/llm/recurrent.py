@@ -16,9 +16,9 @@ from tejido.llm.words import Words, character_ngrams
 
 #: Vectors per table, their length, and the units of each direction.
 BUCKETS, WIDTH, UNITS = 1 << 14, 16, 12
-RUNS = (3, 4, 5)
+RUNS = (3, 4)
 #: Words of a window, and from one window to the next.
-WINDOW, STRIDE = 24, 12
+WINDOW, STRIDE = 32, 24
 BATCH = 2048
 
 
@@ -41,7 +41,7 @@ class Spelling:
 
 def windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Row of every window, and its words as 1 + their place in ``words``, 0 where the text
-    has fewer. Windows overlap by half, and the last one ends with the text."""
+    has fewer. Windows overlap, and the last one ends with the text."""
     count = words.per_row()
     number = np.where(count > 0, np.maximum(np.ceil((count - WINDOW) / STRIDE), 0) + 1, 0).astype(np.int64)
     row = np.repeat(np.arange(words.rows), number)
@@ -75,28 +75,39 @@ class Network:
         """One vector per word; row 0 is an absent word."""
         n = len(spelling.word)
         out = np.zeros((n + 1, WIDTH), np.float32)
-        first = np.flatnonzero(np.r_[True, spelling.owner[1:] != spelling.owner[:-1]]) if len(spelling.owner) else np.zeros(0, np.int64)
-        if len(first):
-            times = np.diff(np.append(first, len(spelling.owner)))
-            out[1 + spelling.owner[first]] = np.add.reduceat(self.weights["run"][spelling.run], first) / times[:, None]
+        start = np.searchsorted(spelling.owner, np.arange(n + 1))
+        for a in range(0, n, BATCH):
+            first = start[a : a + BATCH + 1]
+            total = np.zeros((first[-1] - first[0] + 1, WIDTH), np.float32)
+            np.cumsum(self.weights["run"][spelling.run[first[0] : first[-1]]], axis=0, out=total[1:])
+            out[a + 1 : a + len(first)] = np.diff(total[first - first[0]], axis=0) / np.maximum(np.diff(first), 1)[:, None]
         out[1:] += self.weights["word"][spelling.word]
         return out
 
-    def _read(self, side: str, gates: np.ndarray, keep: list | None) -> np.ndarray:
-        """States after each word, in reading order of the text; gates: windows, words, 3 * UNITS."""
-        n, length, _ = gates.shape
+    def _read(self, side: str, gates: np.ndarray, word: np.ndarray, states: np.ndarray, keep: list | None = None) -> None:
+        """Write the state after each word to ``states`` (words, windows, UNITS). ``gates``
+        has 3 * UNITS inputs for every word that ``word`` (windows, words) may name."""
+        n, length = word.shape
         state, on = np.zeros((n, UNITS), np.float32), self.weights[f"on_{side}"]
-        states = np.zeros((n, length, UNITS), np.float32)
         for t in range(length) if side == "forward" else range(length - 1, -1, -1):
-            own = state @ on
-            both = _sigmoid(gates[:, t, : 2 * UNITS] + own[:, : 2 * UNITS])
+            own, given = state @ on, gates[word[:, t]]
+            both = _sigmoid(given[:, : 2 * UNITS] + own[:, : 2 * UNITS])
             stay, reset = both[:, :UNITS], both[:, UNITS:]
-            new = np.tanh(gates[:, t, 2 * UNITS :] + reset * own[:, 2 * UNITS :])
+            new = np.tanh(given[:, 2 * UNITS :] + reset * own[:, 2 * UNITS :])
             if keep is not None:
                 keep.append((t, state, own[:, 2 * UNITS :], stay, reset, new))
             state = new + stay * (state - new)
-            states[:, t] = state
-        return states
+            states[t] = state
+
+    def _states(self, gates: dict[str, np.ndarray], word: np.ndarray, kept: dict[str, list] | None = None) -> np.ndarray:
+        """Both directions' states: windows, words, 2 * UNITS."""
+        states = np.zeros((2, word.shape[1], len(word), UNITS), np.float32)
+        for i, side in enumerate(gates):
+            self._read(side, gates[side], word, states[i], None if kept is None else kept[side])
+        return states.transpose(2, 1, 0, 3).reshape(*word.shape, 2 * UNITS)
+
+    def _gates(self, vectors: np.ndarray) -> dict[str, np.ndarray]:
+        return {s: vectors @ self.weights[f"in_{s}"] + self.weights[f"at_{s}"] for s in ("forward", "backward")}
 
     def _pool(self, states: np.ndarray, absent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weight = states @ self.weights["look"]
@@ -106,13 +117,10 @@ class Network:
 
     def judge(self, spelling: Spelling, word: np.ndarray) -> np.ndarray:
         """A logit per window; ``word``: 1 + the place in ``spelling``, 0 for none."""
-        vectors, out = self.vectors(spelling), np.zeros(len(word), np.float32)
-        sides = ("forward", "backward")
-        gates = {s: vectors @ self.weights[f"in_{s}"] + self.weights[f"at_{s}"] for s in sides}
+        gates, out = self._gates(self.vectors(spelling)), np.zeros(len(word), np.float32)
         for a in range(0, len(word), BATCH):
             part = word[a : a + BATCH]
-            states = np.concatenate([self._read(s, gates[s][part], None) for s in sides], axis=2)
-            out[a : a + BATCH] = self._pool(states, part == 0)[1] @ self.weights["out"] + self.weights["bias"]
+            out[a : a + BATCH] = self._pool(self._states(gates, part), part == 0)[1] @ self.weights["out"] + self.weights["bias"]
         return out
 
     def slopes(self, spelling: Spelling, word: np.ndarray, label: np.ndarray) -> dict[str, np.ndarray]:
@@ -120,7 +128,7 @@ class Network:
         w, kept = self.weights, {"forward": [], "backward": []}
         vectors = self.vectors(spelling)
         seen = vectors[word]
-        states = np.concatenate([self._read(s, seen @ w[f"in_{s}"] + w[f"at_{s}"], kept[s]) for s in kept], axis=2)
+        states = self._states(self._gates(vectors), word, kept)
         weight, pooled = self._pool(states, word == 0)
         error = ((_sigmoid(pooled @ w["out"] + w["bias"]) - label) / len(label)).astype(np.float32)
         grad = {"out": error @ pooled, "bias": error.sum(keepdims=True)}

@@ -22,7 +22,7 @@ from tejido.llm.samples import fold, sample_per_class
 from tejido.llm.words import ALPHANUMERIC, free_name, split_words, with_text_columns
 
 #: Most labelled documents of each class to learn from, and the longest of them in bytes.
-SAMPLE, LONGEST = 2500, 32_000
+SAMPLE, LONGEST = 2000, 10_000
 #: The fold, of ``FOLDS``, that no label is taken from.
 FOLDS, HELD_OUT = 4, 2
 TOXIC = 0.3
@@ -53,20 +53,24 @@ class Judge:
 
 def _first_signs(spelling: Spelling, kind: np.ndarray, row: np.ndarray, label: np.ndarray) -> np.ndarray:
     """How much each distinct word's spelling tells toxic documents from others."""
-    pair = np.unique(row * np.int64(len(spelling.word)) + kind)
-    doc, word = pair // len(spelling.word), pair % len(spelling.word)
-    best = np.full(len(spelling.word), -np.inf)
     start = np.searchsorted(spelling.owner, np.arange(len(spelling.word) + 1))
-    times = np.diff(start)[word]
-    run = spelling.run[np.repeat(start[word], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)]
-    found = np.unique(np.repeat(doc, times) * np.int64(BUCKETS) + run)
-    toxic = label[found // BUCKETS] > 0
-    share = lambda which, docs: (np.bincount(found[which] % BUCKETS, minlength=BUCKETS) + 1) / (docs + 2)
-    worth = share(toxic, (label > 0).sum()) - share(~toxic, (label == 0).sum())
+    docs = np.zeros((2, BUCKETS))
+    cuts = np.searchsorted(row, np.arange(len(label) + 1))
+    for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+        some = np.unique(kind[a:b])
+        docs[int(label[i] > 0), np.unique(spelling.run[_spans(start[some], start[some + 1])])] += 1
+    worth = (docs[1] + 1) / ((label > 0).sum() + 2) - (docs[0] + 1) / ((label == 0).sum() + 2)
+    best = np.full(len(spelling.word), -np.inf)
     np.maximum.at(best, spelling.owner, worth[spelling.run])
     return best
 
 
+def _spans(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """All whole numbers from each start up to its end, one span after the other."""
+    times = end - start
+    return np.repeat(start - np.cumsum(times) + times, times) + np.arange(times.sum())
+
+
 def fit(texts: pa.Array, label: np.ndarray, toxic_share: float, seed: int = 3) -> Judge:
     """Train on labelled texts; ``toxic_share`` is the share of toxic documents at large."""
     network = Network.start(seed)
@@ -102,9 +106,7 @@ def _part(spelling: Spelling, kinds: np.ndarray, place: np.ndarray) -> tuple[Spe
     """The spelling of some words only; ``kinds`` as in windows, 0 for an absent word."""
     some = kinds[kinds > 0] - 1
     a, b = np.searchsorted(spelling.owner, some), np.searchsorted(spelling.owner, some, side="right")
-    times = b - a
-    run = spelling.run[np.repeat(a, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)]
-    return Spelling(spelling.word[some], run, np.repeat(np.arange(len(some)), times)), place + (0 if kinds[0] == 0 else 1)
+    return Spelling(spelling.word[some], spelling.run[_spans(a, b)], np.repeat(np.arange(len(some)), b - a)), place + (0 if kinds[0] == 0 else 1)
 
 
 def _line(logit: np.ndarray, label: np.ndarray, share: float) -> tuple[float, float]:

@@ -31,6 +31,7 @@ ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = Tr
 
 #: Text handled at once; the arrays made from it take about thirty times as much memory.
 CHUNK_BYTES = 4 << 20
+CODES_AT_ONCE = 200_000
 
 _BYTE_VALUE = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -103,12 +104,15 @@ def split_words(column: pa.Array, word_bytes: np.ndarray = NON_SPACE, lower: boo
 
 
 def _codes(data: np.ndarray, inside: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    if not len(start):
-        return np.zeros(0, np.uint64)
-    length = end - start
-    at = np.cumsum(length) - length
-    place = np.arange(int(length.sum())) - np.repeat(at, length)
-    return mix(np.add.reduceat(_BYTE_VALUE[data[inside]] * powers(_STEP, int(length.max()))[place], at))
+    out, length = np.zeros(len(start), np.uint64), end - start
+    step = powers(_STEP, int(length.max(initial=1)))
+    for a in range(0, len(start), CODES_AT_ONCE):
+        some = length[a : a + CODES_AT_ONCE]
+        at = np.cumsum(some) - some
+        place = np.arange(int(some.sum())) - np.repeat(at, some)
+        span = slice(start[a], end[a : a + CODES_AT_ONCE][-1])
+        out[a : a + CODES_AT_ONCE] = np.add.reduceat(_BYTE_VALUE[data[span][inside[span]]] * step[place], at)
+    return mix(out)
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
