@@ -30,7 +30,7 @@ ALPHANUMERIC = np.zeros(256, dtype=bool)
 ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
 #: Text handled at once; the arrays made from it take about thirty times as much memory.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 CODES_AT_ONCE = 200_000
 
 _BYTE_VALUE = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
