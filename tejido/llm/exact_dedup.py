@@ -46,7 +46,9 @@ def ingest(spark: SparkSession, path: str, state: str, digest: Callable[[Column]
     """Take in the document files under ``path`` that ``state`` has not seen, and return all
     groups seen so far: ``digest, keep_id, location, n``."""
     schema = spark.read.parquet(path).select("doc_id", "text").schema
-    arriving = spark.readStream.schema(schema).parquet(path).select(
+    # A stream reads single files, as well as folders, through a pattern only.
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    arriving = spark.readStream.schema(schema).parquet(pattern).select(
         digest(_text()).alias("digest"), "doc_id", F.col("_metadata.file_path").alias("location")
     )
     seen = arriving.groupBy("digest").agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -42,6 +43,12 @@ def test_colliding_digests_are_told_apart(spark, documents, scratch):
     _check(exact_dedup.exact_duplicates(spark, scratch + "/docs", digest=weak).collect(), TEXTS)
 
 
+def test_a_single_file(spark, documents, scratch):
+    documents(TEXTS).coalesce(1).write.parquet(scratch + "/docs")
+    (file,) = (f for f in os.listdir(scratch + "/docs") if f.endswith(".parquet"))
+    _check(exact_dedup.exact_duplicates(spark, f"{scratch}/docs/{file}").collect(), TEXTS)
+
+
 def test_empty_table(spark, documents, scratch):
     documents(["a"]).limit(0).write.parquet(scratch + "/docs")
     assert exact_dedup.exact_duplicates(spark, scratch + "/docs").count() == 0
