@@ -13,7 +13,7 @@ from tejido.functions.columns import as_col
 from pyspark.sql.types import DecimalType
 
 # Decimal used to carry a double price exactly as its shortest decimal text.
-PRICE_DECIMAL = DecimalType(38, 12)
+PRICE_DECIMAL = DecimalType(37, 19)
 MONEY_DECIMAL = DecimalType(38, 2)
 
 
@@ -38,19 +38,24 @@ def shortest_decimal(price: Column | str) -> Column:
     A double whose shortest text has at most 15 significant digits is exactly
     its 15-digit rendering (the 15-digit grid is far coarser than a double's
     spacing), so that rendering is used whenever it converts back to the same
-    double; other values fall back to the JVM's decimal text of the double.
+    double; the same goes for 16 digits, and other values have 17, which the JVM's
+    decimal text of the double gives.
     """
     p = as_col(price)
-    fifteen = F.format_string("%.15g", p).try_cast(PRICE_DECIMAL)
-    return F.when(fifteen.cast("double") == p, fifteen).otherwise(p.try_cast(PRICE_DECIMAL))
+    by_digits = [F.format_string(f"%.{n}g", p).try_cast(PRICE_DECIMAL) for n in (15, 16)]
+    return F.coalesce(*(F.when(d.cast("double") == p, d) for d in by_digits), p.try_cast(PRICE_DECIMAL))
 
 
-def exact_money(quantity: Column | str = "cantidad", price: Column | str = "precio") -> Column:
+def exact_money(quantity: Column | str, exact_price: Column | str) -> Column:
     """Amount rounded to cents, computed exactly in decimal.
 
-    The double price is taken at the value of its shortest decimal text, so
+    ``exact_price`` is a decimal as ``shortest_decimal`` gives it, so
     ``3 * 100.005`` is ``300.015`` and rounds to ``300.02``; halves go away from
-    zero.
+    zero. Whole cents and the rest of the price are multiplied apart: each
+    product then fits a decimal without losing digits, and only the rest's
+    product is rounded.
     """
-    q = as_col(quantity).cast(DecimalType(20, 0))
-    return F.round(q * shortest_decimal(price), 2).cast(MONEY_DECIMAL)
+    q, p = as_col(quantity).cast(DecimalType(19, 0)), as_col(exact_price)
+    cents = F.when(p < 0, F.ceil(p * 100)).otherwise(F.floor(p * 100)).cast(DecimalType(18, 0))
+    rest = (p * 100 - cents).cast(DecimalType(18, 17))
+    return ((q * cents + F.round(q * rest, 0)).cast(DecimalType(38, 0)) * F.lit("0.01").cast(DecimalType(3, 2))).cast(MONEY_DECIMAL)

@@ -8,10 +8,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tejido.operators.partitioning import spread
 from tejido.plans import fixed_width as W
 from tejido.sinks.csv import read_csv, write_csv
 from tejido.sources.batch_lines import read_batch_files, read_batch_lines, read_layout
+from tejido.sources.tables import read_table
 from tejido.storage import ensure_checkpoint_dir, job_dir
 
 log = logging.getLogger(__name__)
@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 def _inputs(spark: SparkSession, tables_dir: str, files: str | None = None) -> tuple[DataFrame, list[W.Leaf]]:
     """Batch lines (from the ``batch_lines`` table, or from raw files at
     ``files``) and the validated leaf fields of the ``record_layout`` table."""
-    lines = read_batch_files(spark, files) if files else spread(read_batch_lines(spark, tables_dir))
+    lines = read_batch_files(spark, files) if files else read_batch_lines(spark, tables_dir)
     return lines, W.collect_leaves(read_layout(spark, tables_dir))
 
 
@@ -120,8 +120,12 @@ def encoding_anomaly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trailer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines, leaves = _inputs(spark, tables_dir)
-    return W.trailer_reconciliation(lines, leaves)
+    leaves = W.collect_leaves(read_layout(spark, tables_dir))
+    return W.trailer_reconciliation(read_table(spark, tables_dir, "batch_files"), leaves)
+
+
+def layout_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return W.layout_coverage(read_layout(spark, tables_dir))
 
 
 def fixed_width_hot_values(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -210,3 +210,8 @@ def approx_top_products_heavy_hitters(spark: SparkSession, tables_dir: str) -> D
 def sales_late_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_sales_tables(spark, tables_dir)
     return S.sales_late_entries(t.ventas)
+
+
+def sales_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, tables_dir)
+    return S.sales_returns(t.ventas)

@@ -150,6 +150,8 @@ def pagerank(
         ) + n_alone * abs(alone_score - start_alone)
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iter} steps")
     scores = vertices.join(ranks, "vertex", "left").select(
         "vertex", F.coalesce(F.col("score"), F.lit(alone_score)).alias("score")
     )

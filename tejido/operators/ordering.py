@@ -55,6 +55,23 @@ def global_positions(
     )
 
 
+def max_before(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the largest ``value`` among all rows with a lower ``order`` (a unique key).
+
+    Rows are cut into ranges of ``order``. Each range starts from the maximum of
+    the ranges before it, one number per range, so no task sees all rows.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(ranges, order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    tops = ranged.groupBy("_part").agg(F.max(value).alias("_top")).select("_part", F.max("_top").over(earlier).alias("_top"))
+    inside = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return ranged.join(F.broadcast(tops), "_part").select(
+        *df.columns, F.greatest(F.col("_top"), F.max(value).over(inside)).alias(name)
+    )
+
+
 def rank_with_ties(
     df: DataFrame,
     measure: str,

@@ -1,104 +1,24 @@
-"""Approximate aggregates that stay bounded on huge, skewed inputs.
+"""Frequent items and distinct counts per group, exact on skewed inputs.
 
-* ``heavy_hitters``: frequent items with a mergeable Misra-Gries summary
-  (Agarwal et al., "Mergeable Summaries", PODS 2012). Each task reduces its
-  rows to at most ``k`` counters in one pass (pandas, vectorised), the
-  summaries are merged by adding counters and reduced again. With ``k``
-  counters every estimate is at most ``n / (k + 1)`` below the true count.
-* ``distinct_estimate``: distinct counts per group from an HLL sketch
-  (``hll_sketch_agg``, compact for small groups), made exact for groups whose
-  estimate is small by a second, semi-joined pass over those groups only.
+Both count with aggregations that combine inside each task, so a value that
+fills a large share of the rows costs one row per task before the shuffle.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def heavy_hitters(
-    df: DataFrame, column: str, support: float = 0.01, error: float = 0.0005
-) -> DataFrame:
-    """Items of ``column`` (nulls ignored) holding at least ``support`` of the
-    non-null rows, with an estimated row count.
-
-    Every item with at least ``support * n`` rows is returned, none with fewer
-    than ``(support - error) * n``, and each estimate is within ``error * n``
-    below the true count. The data is read once; only summaries of at most
-    ``k = ceil(1/error)`` counters per task are shuffled.
-    """
-    k = math.ceil(1.0 / error)
-    key_type = df.schema[column].dataType.simpleString()
-    out_schema = f"item {key_type}, cnt bigint, is_total boolean"
-    integral = key_type in ("tinyint", "smallint", "int", "bigint")
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def reduce_counts(counts: pd.Series) -> pd.Series:
-            # Misra-Gries reduction: subtract the (k+1)-th largest count from
-            # all counters and keep the positive ones (at most k remain).
-            if len(counts) <= k:
-                return counts
-            cut = counts.nlargest(k + 1).iloc[-1]
-            reduced = counts - cut
-            return reduced[reduced > 0]
-
-        counts = pd.Series(dtype="int64")
-        n = 0
-        for pdf in batches:
-            values = pdf[column].dropna()
-            if integral:
-                values = values.astype("int64")
-            n += len(values)
-            counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
-            counts = reduce_counts(counts)
-        summary = pd.DataFrame(
-            {"item": counts.index.values, "cnt": counts.values.astype("int64"), "is_total": False}
-        )
-        total = pd.DataFrame({"item": [None], "cnt": [n], "is_total": [True]})
-        yield pd.concat([summary, total], ignore_index=True)
-
-    summaries = df.select(column).mapInPandas(summarize, out_schema)
-    merged = summaries.groupBy("is_total", "item").agg(F.sum("cnt").alias("cnt")).checkpoint(eager=True)
-    n = merged.where("is_total").agg(F.sum("cnt")).first()[0] or 0
-    counters = merged.where(~F.col("is_total"))
-    kth = counters.orderBy(F.col("cnt").desc()).limit(k + 1).agg(F.count(F.lit(1)), F.min("cnt")).first()
-    cut = kth[1] if kth[0] > k else 0
-    threshold = support * n - n / (k + 1)
-    return counters.select(
-        F.col("item").alias(column), (F.col("cnt") - F.lit(cut)).alias("est_rows")
-    ).where((F.col("est_rows") > 0) & (F.col("est_rows") >= F.lit(threshold)))
-
+def heavy_hitters(df: DataFrame, column: str, support: float = 0.01) -> DataFrame:
+    """Items of ``column`` (nulls ignored) that hold at least ``support`` of the
+    non-null rows, with their row count ``est_rows``."""
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("est_rows"))
+    total = counts.agg(F.sum("est_rows").alias("_n"))
+    return counts.join(F.broadcast(total), F.col("est_rows") >= support * F.col("_n")).drop("_n")
 
-def distinct_estimate(
-    df: DataFrame,
-    group: str,
-    column: str,
-    name: str = "distinct",
-    lg_k: int = 14,
-    exact_below: int = 1000,
-) -> DataFrame:
-    """Per ``group``, the number of distinct non-null ``column`` values.
 
-    The HLL sketch (relative error about ``1.04 / 2**(lg_k/2)``) serves large
-    groups; groups whose estimate is under ``exact_below`` are recounted
-    exactly from their own rows, so small counts are exact.
-    """
-    rows = df.where(F.col(group).isNotNull()).select(group, column)
-    est = rows.groupBy(group).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k)).alias("_est")
-    )
-    small = est.where(F.col("_est") < exact_below).select(group)
-    exact = (
-        rows.where(F.col(column).isNotNull())
-        .join(small, group, "left_semi")
-        .distinct()
-        .groupBy(group)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, group, "left").select(
-        group, F.coalesce(F.col("_exact"), F.col("_est"), F.lit(0)).cast("bigint").alias(name)
-    )
+def distinct_per_group(df: DataFrame, group: str, column: str, name: str) -> DataFrame:
+    """Per non-null ``group``, the number of distinct non-null ``column`` values."""
+    pairs = df.where(F.col(group).isNotNull()).select(group, column).distinct()
+    return pairs.groupBy(group).agg(F.count(column).alias(name))

@@ -1,8 +1,7 @@
-"""Approximate answers that read each input once with bounded memory.
+"""Distinct counts, quantiles and frequent items that stay cheap on skewed keys.
 
-Sketch-based versions of distinct counts, quantiles and frequent items. They
-trade an exact answer for a bounded error, stated per function, so they stay
-cheap when one key holds a large share of the rows.
+Tracks per market and popularity quartiles come from sketches with the error
+stated there; the others are exact.
 """
 
 from __future__ import annotations
@@ -10,18 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tejido.operators.sketches import distinct_estimate, heavy_hitters
+from tejido.operators.sketches import distinct_per_group, heavy_hitters
 
 
 def approx_distinct_buyers_by_product(ventas: DataFrame) -> DataFrame:
-    """Distinct buyers per product: within about 1% (HLL, lgK 14) for large
-    counts, exact below 1000."""
-    return distinct_estimate(ventas, "id_producto", "id_cliente", "buyers")
+    """Distinct buyers per product, exact at every size."""
+    return distinct_per_group(ventas, "id_producto", "id_cliente", "buyers")
 
 
 def approx_top_products_heavy_hitters(ventas: DataFrame, support: float = 0.01) -> DataFrame:
     """Products with at least ``support`` of the sale rows, in one pass."""
-    return heavy_hitters(ventas.where(F.col("id_producto").isNotNull()), "id_producto", support)
+    return heavy_hitters(ventas, "id_producto", support)
 
 
 def approx_distinct_tracks_by_market(top: DataFrame) -> DataFrame:

@@ -11,9 +11,8 @@ CR and LF; drop the record if every field is then empty; turn exact
 not-available tokens into null; strip every Latin-1 whitespace character.
 
 Scale: the layout is a small sheet and is collected once to build one
-``select``; records are never shuffled. The only exchange is the per-file
-line-number bounds (one row per file), which adaptive execution broadcasts
-back after measuring it.
+``select``; records are not shuffled. The only exchange is the per-file
+line-number bounds (one row per file), which are written and broadcast.
 """
 
 from __future__ import annotations
@@ -31,6 +30,7 @@ from tejido.functions.text import (
     reader_trim,
     strip_latin1,
 )
+from tejido.storage import measured
 
 # Layout formats that mark a group (a container row, not a field); the test is
 # exact and case-sensitive.
@@ -104,7 +104,7 @@ def collect_leaves(layout: DataFrame) -> list[Leaf]:
     """
     problems = layout_validation(layout).orderBy("row_no", "problem").collect()
     if problems:
-        shown = ", ".join(f"{r.name} (row {r.row_no}): {r.problem}" for r in problems[:10])
+        shown = ", ".join(f"{r.name} (row {r.row_no}): {r.problem}" for r in problems)
         raise LayoutError(f"unusable layout: {shown}")
     return [
         Leaf(r.row_no, r.name, r.pos_ini, r.pos_fin, r.formato, r.tipo)
@@ -123,11 +123,12 @@ def data_lines(lines: DataFrame) -> DataFrame:
     """Every line but the first and last of its file, as bytes without a
     final CR: ``file_name, line_no, raw``. Files of one or two lines give no rows.
 
-    The per-file bounds are one row per file; the join is planned by adaptive
-    execution from their measured size, and the lines never move.
+    The per-file bounds, one row per file, are written first, so that the
+    planner knows their size; while they are small enough to broadcast, the
+    lines never move.
     """
-    bounds = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("_first"), F.max("line_no").alias("_last")
+    bounds = measured(
+        lines.groupBy("file_name").agg(F.min("line_no").alias("_first"), F.max("line_no").alias("_last")), "file_bounds"
     )
     return (
         lines.join(bounds, "file_name")
@@ -307,92 +308,75 @@ TRAILER_COUNT = (4, 9)
 TRAILER_AMOUNT = (13, 15)
 
 
-def default_amount_field(leaves: list[Leaf]) -> Leaf | None:
-    """The widest numeric leaf typed as an amount (``importe``), first in sheet order."""
-    amounts = [lf for lf in leaves if lf.formato == "N" and lf.tipo == "importe"]
-    if not amounts:
-        return None
-    return max(amounts, key=lambda lf: (lf.pos_fin - lf.pos_ini, -lf.row_no))
+def amount_field(leaves: list[Leaf]) -> Leaf | None:
+    """The widest leaf typed as an amount (``importe``), the first in sheet order if several are as wide."""
+    amounts = [lf for lf in leaves if lf.tipo == "importe"]
+    return max(amounts, key=lambda lf: (lf.pos_fin - lf.pos_ini, -lf.row_no), default=None)
 
 
-def trailer_reconciliation(
-    lines: DataFrame, leaves: list[Leaf], amount_field: str | None = None
-) -> DataFrame:
-    """Check each file's trailer against its data records.
-
-    The trailer is the last non-blank line of the file when it starts with
-    ``TRL`` (a blank line after it does not hide it). Its declared record count
-    is compared with the records between the header and the trailer that are
-    not blank; its declared amount (cents) with the sum of ``amount_field``
-    over those records. ``status`` is ``ok``, ``count_mismatch``,
-    ``amount_mismatch``, ``both_mismatch``, ``unreadable`` (digits missing) or
-    ``missing`` (no trailer).
-    """
-    if amount_field is None:
-        chosen = default_amount_field(leaves)
-        amount_field = chosen.name if chosen else None
-    idx = next((i for i, lf in enumerate(leaves) if lf.name == amount_field), None)
-
-    text = drop_final_cr(latin1_text("line"))
-    decoded = lines.select("file_name", "line_no", text.alias("text"))
-    non_blank = reader_trim(F.col("text")) != ""
-    bounds = decoded.groupBy("file_name").agg(
-        F.min("line_no").alias("_first"),
-        F.max(F.when(non_blank, F.col("line_no"))).alias("_trailer_no"),
-    )
-    trailers = decoded.join(bounds, "file_name").where(F.col("line_no") == F.col("_trailer_no"))
-    c0, cn = TRAILER_COUNT
-    a0, an = TRAILER_AMOUNT
-    is_trl = F.col("text").startswith(TRAILER_TAG)
-    count_txt = F.col("text").substr(c0, cn)
-    amount_txt = F.col("text").substr(a0, an)
-    trailer_info = trailers.select(
-        "file_name",
-        F.when(is_trl, F.col("line_no")).alias("trailer_line_no"),
-        F.when(is_trl & count_txt.rlike("^[0-9]{9}$"), count_txt.cast("bigint")).alias("declared_records"),
-        F.when(is_trl & amount_txt.rlike("^[0-9]{15}$"), amount_txt.cast("decimal(20,0)")).alias("declared_amount"),
-        is_trl.alias("_has_trailer"),
-    )
+def trailer_reconciliation(files: DataFrame, leaves: list[Leaf]) -> DataFrame:
+    """Check each batch file's trailer against its data lines.
 
-    body = (
-        lines.join(bounds, "file_name")
-        .where((F.col("line_no") > F.col("_first")) & (F.col("line_no") < F.col("_trailer_no")))
-        .select("file_name", "line_no", _without_final_cr(F.col("line")).alias("raw"))
-    )
-    sliced = slice_fixed_width(body, leaves)
-    trimmed = _reader_trimmed(F.col("fields"))
-    kept = sliced.select("file_name", trimmed.alias("fields")).where(~is_blank_record(F.col("fields")))
-    if idx is not None:
-        value = strip_latin1(F.col("fields")[idx])
-        amount = F.sum(F.when(value.rlike("^[0-9]+$"), value.cast("decimal(20,0)")))
-    else:
-        amount = F.lit(None).cast("decimal(20,0)")
-    actual = kept.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("actual_records"), amount.alias("actual_amount")
+    ``files`` holds ``file_name`` and the raw bytes as ``content``. The trailer is
+    the last line that is not blank, if it is not the first and begins with ``TRL``,
+    nine digits (the number of data lines) and fifteen (the total, in cents, of
+    ``amount_field``). Data lines lie between the first line and the trailer,
+    blank ones included; without a trailer, all after the first line are. An
+    amount that is cut short or not all digits counts as 0. A file is read
+    within its row, so nothing is shuffled.
+    """
+    amount = F.lit(0).cast("decimal(38,0)")
+    total = amount
+    if (leaf := amount_field(leaves)) is not None:
+        width = leaf.pos_fin - leaf.pos_ini + 1
+        digits = lambda line: F.regexp_extract(F.substring(line, leaf.pos_ini, width), f"^[0-9]{{{width}}}$", 0)
+        value = lambda line: F.coalesce(F.nullif(digits(line), F.lit("")).cast("decimal(38,0)"), amount)
+        total = F.aggregate("_data", amount, lambda so_far, line: (so_far + value(line)).cast("decimal(38,0)"))
+    text = F.regexp_replace(latin1_text("content"), "\n\\z", "")
+    lines = F.when(F.length("content") > 0, F.transform(F.split(text, "\n", -1), drop_final_cr)).otherwise(F.array().cast("array<string>"))
+    written = F.transform("_lines", lambda line, i: F.when(line.rlike("[^ \\t\\r]"), i + 1))
+    last = F.coalesce(F.array_max(written), F.lit(0))
+    trailer = F.get("_lines", F.col("_last") - 1)
+    found = (F.col("_last") > 1) & trailer.rlike("^TRL[0-9]{24}")
+    size = F.when(F.col("_found"), F.col("_last") - 2).otherwise(F.greatest(F.size("_lines") - 1, F.lit(0)))
+    declared = lambda at, n, kind: F.when(F.col("_found"), F.substring(trailer, at, n).cast(kind))
+    checked = (
+        files.select("file_name", lines.alias("_lines"))
+        .withColumn("_last", last)
+        .withColumn("_found", found)
+        .withColumn("_data", F.slice("_lines", 2, size))
+        .select(
+            "file_name",
+            F.size("_data").cast("bigint").alias("records"),
+            declared(*TRAILER_COUNT, "bigint").alias("declared_records"),
+            total.alias("amount"),
+            declared(*TRAILER_AMOUNT, "decimal(38,0)").alias("declared_amount"),
+        )
     )
-    out = trailer_info.join(actual, "file_name", "left")
-    records = F.coalesce(F.col("actual_records"), F.lit(0)).cast("bigint")
-    actual_amount = F.coalesce(F.col("actual_amount"), F.lit(0).cast("decimal(20,0)"))
-    count_ok = F.col("declared_records") == records
-    amount_ok = F.col("declared_amount") == actual_amount
+    count_ok, amount_ok = F.col("records") == F.col("declared_records"), F.col("amount") == F.col("declared_amount")
     status = (
-        F.when(~F.col("_has_trailer"), "missing")
-        .when(F.col("declared_records").isNull() | F.col("declared_amount").isNull(), "unreadable")
+        F.when(F.col("declared_records").isNull(), "no_trailer")
         .when(count_ok & amount_ok, "ok")
         .when(amount_ok, "count_mismatch")
         .when(count_ok, "amount_mismatch")
         .otherwise("both_mismatch")
     )
-    return out.select(
-        "file_name",
-        "trailer_line_no",
-        "declared_records",
-        records.alias("actual_records"),
-        "declared_amount",
-        F.lit(amount_field).cast("string").alias("amount_field"),
-        actual_amount.alias("actual_amount"),
-        status.alias("status"),
-    )
+    return checked.withColumn("status", status)
+
+
+def layout_coverage(layout: DataFrame) -> DataFrame:
+    """Byte positions of the record that no leaf field covers, or more than one.
+
+    ``position``, ``n_fields`` and the ``names`` of the fields in sheet order, from 1
+    to the record length, or to the last position of any leaf beyond it.
+    """
+    leaves = layout_leaf_fields(layout).where(F.col("pos_fin") >= F.col("pos_ini"))
+    covered = leaves.select(F.explode(F.sequence("pos_ini", "pos_fin")).alias("position"), F.struct("row_no", "name").alias("leaf"))
+    reach = leaves.agg(F.greatest(F.lit(RECORD_LENGTH), F.max("pos_fin")).alias("reach"))
+    places = reach.select(F.explode(F.sequence(F.lit(1), F.col("reach"))).alias("position"))
+    names = F.transform(F.array_sort(F.collect_list("leaf")), lambda leaf: leaf["name"]).alias("names")
+    found = places.join(covered, "position", "left").groupBy("position").agg(F.count("leaf").cast("int").alias("n_fields"), names)
+    return found.where("n_fields != 1")
 
 
 def fixed_width_hot_values(parsed: DataFrame, leaves: list[Leaf], share: float = 0.05) -> DataFrame:

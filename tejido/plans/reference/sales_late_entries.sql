@@ -4,12 +4,8 @@ WITH dated AS (
                 THEN CAST(try_strptime(fecha, '%Y-%m-%d') AS DATE) END AS d
     FROM ventas
 ), flagged AS (
-    SELECT a.id_venta, a.d, MAX(b.d) AS vecinos_max
-    FROM dated a
-    LEFT JOIN dated b
-      ON b.id_venta < a.id_venta
-     AND b.id_venta >= (floor(a.id_venta / 1000) - 1) * 1000
-    GROUP BY a.id_venta, a.d
+    SELECT id_venta, d, MAX(d) OVER (ORDER BY id_venta ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS vecinos_max
+    FROM dated
 )
 SELECT id_venta, d AS fecha, vecinos_max, CAST(vecinos_max - d AS BIGINT) AS dias_tarde
 FROM flagged

@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tejido.functions.dates import iso_date, month_bucket, year_text
-from tejido.functions.money import exact_money, money, round_half_up, safe_ratio
-from tejido.operators.ordering import global_positions, rank_with_ties, top_k
+from tejido.functions.money import exact_money, money, round_half_up, safe_ratio, shortest_decimal
+from tejido.operators.ordering import max_before, global_positions, rank_with_ties, top_k
 
 
 def _n() -> F.Column:
@@ -72,23 +72,22 @@ def join_star(clientes: DataFrame, productos: DataFrame, ventas: DataFrame) -> D
 
 def join_anti(productos: DataFrame, ventas: DataFrame) -> DataFrame:
     """Products that no sale names (``NOT EXISTS``; null sale ids have no effect)."""
-    return productos.join(ventas.select("id_producto"), "id_producto", "left_anti").select(
+    return productos.join(ventas.select("id_producto").distinct(), "id_producto", "left_anti").select(
         "id_producto", "nombre_producto", "precio"
     )
 
 
 def customers_without_sales(clientes: DataFrame, ventas: DataFrame) -> DataFrame:
     """Customers that no sale row names."""
-    return clientes.join(ventas.select("id_cliente"), "id_cliente", "left_anti").select(
+    return clientes.join(ventas.select("id_cliente").distinct(), "id_cliente", "left_anti").select(
         "id_cliente", "nombre", "ciudad"
     )
 
 
 def round_money(productos: DataFrame, ventas: DataFrame) -> DataFrame:
     """Each joined sale's amount in exact decimal cents, halves away from zero."""
-    return ventas.join(productos.select("id_producto", "precio"), "id_producto").select(
-        "id_venta", exact_money("cantidad", "precio").alias("importe")
-    )
+    prices = productos.select("id_producto", shortest_decimal("precio").alias("_price"))
+    return ventas.join(prices, "id_producto").select("id_venta", exact_money("cantidad", "_price").alias("importe"))
 
 
 def month_of_sale(ventas: DataFrame) -> DataFrame:
@@ -419,27 +418,40 @@ def product_name_collisions(productos: DataFrame, ventas: DataFrame) -> DataFram
     )
 
 
-def sales_late_entries(ventas: DataFrame, neighbours: int = 1000, min_days: int = 60) -> DataFrame:
+def sales_late_entries(ventas: DataFrame, min_days: int = 60) -> DataFrame:
     """Sales entered late: a valid date at least ``min_days`` before the latest
-    valid date among the ids just below it, from the start of the previous
-    block of ``neighbours`` ids (block ``floor(id / neighbours)``) up to
-    ``id - 1``.
-
-    Each row also goes to the next block as context, so one running maximum per
-    block (a window frame Spark extends row by row) sees exactly those ids.
-    Blocks hold a fixed number of ids, so no window partition grows with the
-    data.
+    valid date among all sales with a lower id."""
+    dated = ventas.select("id_venta", iso_date("fecha").alias("fecha"))
+    flagged = max_before(dated, "id_venta", "fecha", "vecinos_max")
+    late = flagged.withColumn("dias_tarde", F.datediff("vecinos_max", "fecha"))
+    return late.where(F.col("dias_tarde") >= min_days).select("id_venta", "fecha", "vecinos_max", "dias_tarde")
+
+
+def sales_returns(ventas: DataFrame) -> DataFrame:
+    """Each returned sale (negative units) with the purchase it most likely reverses.
+
+    That is the latest earlier purchase, by date and then id, of the same product by the
+    same customer. ``abiertas`` is what remains of the purchase after this return and all
+    returns matched to it before. Sales without a valid date match nothing.
     """
-    dated = ventas.select("id_venta", "fecha", iso_date("fecha").alias("_d"))
-    bucket = F.floor(F.col("id_venta") / neighbours)
-    rows = dated.select("*", bucket.alias("_b"), F.lit(True).alias("_own")).unionByName(
-        dated.select("*", (bucket + 1).alias("_b"), F.lit(False).alias("_own"))
+    dated = ventas.select("id_venta", "id_cliente", "id_producto", "cantidad", iso_date("fecha").alias("_d"))
+    usable = F.col("_d").isNotNull() & F.col("id_cliente").isNotNull() & F.col("id_producto").isNotNull()
+    bought = F.when(F.col("cantidad") > 0, F.struct("id_venta", "cantidad"))
+    order = ["_d", "id_venta"]
+    same = Window.partitionBy("id_cliente", "id_producto").orderBy(*order)
+    matched = (
+        dated.where(usable & (F.col("cantidad") != 0))
+        .withColumn("_buy", F.last(bought, ignorenulls=True).over(same))
+        .where(F.col("cantidad") < 0)
+        .select("id_venta", "cantidad", "_d", "_buy")
+    )
+    alone = dated.where(~usable & (F.col("cantidad") < 0)).select("id_venta", "cantidad", "_d", F.lit(None).alias("_buy"))
+    linked = matched.where(F.col("_buy").isNotNull())
+    so_far = Window.partitionBy("_buy.id_venta").orderBy(*order)
+    open_ = (F.col("_buy.cantidad") + F.sum("cantidad").over(so_far)).alias("abiertas")
+    back = (-F.col("cantidad")).alias("devueltas")
+    rest = matched.where(F.col("_buy").isNull()).unionByName(alone)
+    nothing = F.lit(None).cast("bigint")
+    return linked.select("id_venta", back, F.col("_buy.id_venta").alias("id_compra"), open_).unionByName(
+        rest.select("id_venta", back, nothing.alias("id_compra"), nothing.alias("abiertas"))
     )
-    before = Window.partitionBy("_b").orderBy("id_venta").rowsBetween(Window.unboundedPreceding, -1)
-    flagged = rows.withColumn("vecinos_max", F.max("_d").over(before)).where("_own")
-    return flagged.select(
-        "id_venta",
-        F.col("_d").alias("fecha"),
-        "vecinos_max",
-        F.datediff("vecinos_max", "_d").alias("dias_tarde"),
-    ).where(F.col("dias_tarde") >= min_days)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tejido.sources.tables import read_table
+from tejido.storage import measured
 
 BATCH_LINES_SCHEMA = "file_name string, line_no bigint, line binary"
 LAYOUT_SCHEMA = (
@@ -63,11 +64,8 @@ def read_batch_files(spark: SparkSession, path: str) -> DataFrame:
     per_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    splits = splits.select(
-        "_path",
-        "_block",
-        "_first",
-        F.coalesce(F.sum("_n").over(per_file), F.lit(0)).alias("_before"),
+    splits = measured(
+        splits.select("_path", "_block", "_first", F.coalesce(F.sum("_n").over(per_file), F.lit(0)).alias("_before")), "file_splits"
     )
     return raw.join(splits, ["_path", "_block"]).select(
         "file_name",

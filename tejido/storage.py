@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -41,3 +41,14 @@ def job_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     if fresh:
         path = f"{path}/run-{uuid.uuid4().hex[:12]}"
     return path
+
+
+def measured(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    For a small side of a join: the planner then knows its true size before the
+    join starts, and broadcasts it instead of shuffling the large side.
+    """
+    path = job_dir(df.sparkSession, name, fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

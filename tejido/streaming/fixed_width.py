@@ -7,7 +7,8 @@ are dropped per file, exactly as in the batch job), appends their rows to the
 parsed table and records the files as done. Both writes go under
 ``batch_id=<id>`` and replace that folder if the batch is replayed, and the
 ledger check ignores the batch's own entries, so a replay gives the same
-result. A file that shows up again under a name already done adds nothing.
+result. A file that shows up again under a name already done adds nothing, also
+when both arrive in one batch: the first to arrive counts, with all its lines.
 """
 
 from __future__ import annotations
@@ -19,13 +20,15 @@ from pyspark.sql.utils import AnalysisException
 from tejido.functions.text import DEFAULT_NULL_TOKENS
 from tejido.plans.fixed_width import Leaf, collect_leaves, parse_records
 from tejido.sources.batch_lines import BATCH_LINES_SCHEMA
+from tejido.storage import measured
 
 
 def read_lines_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(BATCH_LINES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
+    arrived = F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("arrived")
+    return reader.parquet(landing).select("*", arrived)
 
 
 def _done_files(spark: SparkSession, ledger: str, batch_id: int) -> DataFrame | None:
@@ -51,7 +54,8 @@ def ingest_batch(
 ) -> None:
     """Parse the new files of one micro-batch and record them as done."""
     spark = batch.sparkSession
-    lines = batch.dropDuplicates(["file_name", "line_no"])
+    first = measured(batch.groupBy("file_name").agg(F.min("arrived").alias("arrived")), "first_arrivals")
+    lines = batch.join(first, ["file_name", "arrived"]).drop("arrived").dropDuplicates(["file_name", "line_no"])
     done = _done_files(spark, ledger, batch_id)
     if done is not None:
         lines = lines.join(done, "file_name", "left_anti")

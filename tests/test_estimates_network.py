@@ -39,7 +39,7 @@ def test_heavy_hitters_skewed_many_partitions(spark):
     # Made-up ids: one item holds a third of the rows, the rest are spread thin.
     rows = [(1,)] * 30000 + [(i % 5000 + 2,) for i in range(60000)] + [(None,)] * 100
     df = spark.createDataFrame(rows, "k bigint").repartition(16)
-    got = {r.k: r.est_rows for r in heavy_hitters(df, "k", support=0.01, error=0.0005).collect()}
+    got = {r.k: r.est_rows for r in heavy_hitters(df, "k", support=0.01).collect()}
     assert set(got) == {1}
     assert abs(got[1] - 30000) <= 0.001 * 90000
 

@@ -15,11 +15,8 @@ JOBS = {
     "city_month_activity": jobs.city_month_activity,
     "city_month_revenue": jobs.city_month_revenue,
     "city_revenue_share": jobs.city_revenue_share,
-    "city_ticket_ranking": jobs.city_ticket_ranking,
     "customer_first_last_purchase": jobs.customer_first_last_purchase,
     "customer_monthly_running_spend": jobs.customer_monthly_running_spend,
-    "customer_spend": jobs.customer_spend,
-    "customers_without_sales": jobs.customers_without_sales,
     "derived_aggregate": jobs.derived_aggregate,
     "duplicate_sale_entries": jobs.duplicate_sale_entries,
     "group_by_expression": jobs.group_by_expression,
@@ -39,9 +36,7 @@ JOBS = {
     "safe_ratio": jobs.safe_ratio,
     "sales_date_quarantine": jobs.sales_date_quarantine,
     "sales_orphan_report": jobs.sales_orphan_report,
-    "top_customer_product": jobs.top_customer_product,
     "top_k": jobs.top_k,
-    "top_products": jobs.top_products,
     "top_products_per_city": jobs.top_products_per_city,
 }
 

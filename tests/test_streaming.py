@@ -5,6 +5,7 @@ name adds nothing, late-dated sales still update their month."""
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from pathlib import Path
 
@@ -50,6 +51,32 @@ def test_top_songs_stream_fills_gaps_and_replaces_copies(spark, scratch):
     assert run() == [("pop", 1, "c"), ("pop", 2, "b"), ("pop", 3, "z"), ("rock", 1, "r")]
 
 
+def test_top_songs_stream_empties_a_search_that_fails(spark, scratch):
+    for fmt in ("parquet", "csv"):
+        landing, store, out, ckpt = (f"{scratch}/{fmt}/{x}" for x in ("in", "store", "out", "ckpt"))
+        stream = lambda: catalog_stream.top_songs_by_genre_stream(spark, f"{landing}/*/*.parquet", store, out, ckpt, fmt=fmt)
+        _land(spark, [_page("pop", 0, [("a", 5)], "2024-12-01 00:00:00"), _page("rock", 0, [("r", 1)], "2024-12-01 00:00:00")], ENVELOPE, landing)
+        stream()
+        error = ("pop", "CO", 0, "2024-12-02 00:00:00", '{"error": {"status": 500}}')
+        _land(spark, [error], ENVELOPE, landing)
+        stream()
+        left = catalog_stream.read_top_songs(spark, out) if fmt == "parquet" else spark.read.csv(out, header=True)
+        assert [r.genre for r in left.collect()] == ["rock"]
+
+
+def test_fixed_width_stream_takes_the_first_of_two_files_of_one_name(spark, scratch):
+    landing, table, ledger, ckpt = (f"{scratch}/{x}" for x in ("in", "table", "ledger", "ckpt"))
+    layout = spark.createDataFrame(
+        [(1, "1", "a", "03", "N", None, 1, 3, 3)],
+        "row_no bigint, elm string, campo string, niv string, formato string, tipo string, pos_ini int, pos_fin int, longitud int",
+    )
+    for lines in ([b"HDR", b"111", b"TRL"], [b"HDR", b"222", b"333", b"444", b"TRL"]):
+        _land(spark, [("f", i + 1, bytearray(x)) for i, x in enumerate(lines)], "file_name string, line_no bigint, line binary", landing)
+        time.sleep(1.1)
+    got = fixed_width_stream.fixed_width_file_stream(spark, f"{landing}/*/*.parquet", layout, table, ledger, ckpt, files_per_batch=None)
+    assert [r.fields for r in got.collect()] == [["111"]]
+
+
 def test_fixed_width_stream_ingests_each_file_once(spark, scratch):
     landing, table, ledger, ckpt = (f"{scratch}/{x}" for x in ("in", "table", "ledger", "ckpt"))
     pattern = f"{landing}/*/*.parquet"
