@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tejido.sources.tables import read_table
-from tejido.storage import measured
 
 BATCH_LINES_SCHEMA = "file_name string, line_no bigint, line binary"
 LAYOUT_SCHEMA = (
@@ -45,7 +44,8 @@ def read_batch_files(spark: SparkSession, path: str) -> DataFrame:
     knows its file and starting byte, rows keep their order inside a split, so
     a line's number is the number of lines in earlier splits of its file plus
     its place in its own split. Only one row per split is aggregated and joined
-    back; the split table is as small as the file listing.
+    back. The split table has as many rows as the file listing that Spark's driver
+    holds in any case, so it is broadcast and the lines stay in their tasks.
     """
     raw = (
         spark.read.option("lineSep", "\n")
@@ -64,10 +64,8 @@ def read_batch_files(spark: SparkSession, path: str) -> DataFrame:
     per_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    splits = measured(
-        splits.select("_path", "_block", "_first", F.coalesce(F.sum("_n").over(per_file), F.lit(0)).alias("_before")), "file_splits"
-    )
-    return raw.join(splits, ["_path", "_block"]).select(
+    splits = splits.select("_path", "_block", "_first", F.coalesce(F.sum("_n").over(per_file), F.lit(0)).alias("_before"))
+    return raw.join(F.broadcast(splits), ["_path", "_block"]).select(
         "file_name",
         (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_no"),
         "line",

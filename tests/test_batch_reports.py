@@ -54,7 +54,9 @@ def test_records_are_not_shuffled(spark, sf01, scratch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
     try:
         for lines in (read_batch_lines(spark, sf01), read_batch_files(spark, scratch)):
-            plan = W.data_lines(lines)._jdf.queryExecution().executedPlan().toString()
-            assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan, plan
+            plan = W.data_lines(lines)._jdf.queryExecution().executedPlan().toString().splitlines()
+            assert any("BroadcastHashJoin" in line for line in plan) and not any("SortMergeJoin" in line for line in plan)
+            moved = [plan[i + 1] for i, line in enumerate(plan) if "hashpartitioning" in line]
+            assert all("HashAggregate" in line for line in moved), moved
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

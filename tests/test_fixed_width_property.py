@@ -37,9 +37,12 @@ def cases(draw):
     return fields, records
 
 
+# Not blank in any field: read_fwf drops blank lines before it cuts off the last one.
+HEADER, TRAILER = "H" * 16, "T" * 16
+
+
 def _pandas(fields, records):
-    # A non-blank header and trailer surround the records.
-    content = "\n".join(["HEADER", *records, "TRAILER"]).encode("latin-1")
+    content = "\n".join([HEADER, *records, TRAILER]).encode("latin-1")
     df = pd.read_fwf(
         io.BytesIO(content),
         colspecs=[(a - 1, b) for a, b in fields],
@@ -59,7 +62,7 @@ def _pandas(fields, records):
 @given(cases())
 def test_matches_read_fwf(spark, case):
     fields, records = case
-    lines = ["HEADER", *records, "TRAILER"]
+    lines = [HEADER, *records, TRAILER]
     df = spark.createDataFrame(
         [("f.txt", i + 1, bytearray(t.encode("latin-1"))) for i, t in enumerate(lines)],
         "file_name string, line_no bigint, line binary",
