@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from tejido.llm import language, quality, recurrent, toxicity
+from tejido.llm import language, quality, recurrent, samples, toxicity
 
 # The words and the labels are made up for these tests.
 SYLLABLES = {"aa": "ka lo mi ne su", "bb": "sch ein ung ber tz", "cc": "eau que oi tion é"}
@@ -38,6 +38,14 @@ def test_languages(spark, documents):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_samples_are_bounded_and_repeatable(spark):
+    rows = [(i, i % 7 > 0) for i in range(500)] + [(3, True)] * 9
+    labels = spark.createDataFrame(rows, "doc_id long, y boolean")
+    first, again = (samples.sample_per_class(labels.repartition(n), "y", 20).collect() for n in (3, 11))
+    assert sorted(first) == sorted(again) and len(set(first)) == 40
+    assert sum(r.label for r in first) == 20
+
+
 def test_no_known_language(spark, documents):
     docs = documents([(1, "abc", None, None), (2, None, None, None)])
     assert {r.lang_pred for r in language.identify_languages(docs).collect()} == {"und"}
