@@ -13,6 +13,7 @@ from tejido.functions.text import safe_key_name
 from tejido.plans import catalog as C
 from tejido.plans import estimates as E
 from tejido.plans import network as N
+from tejido.plans import popularity
 from tejido.sinks import csv as csv_sink
 from tejido.sources.search_pages import read_search_pages, scan_search_pages
 from tejido.sources.tables import table_path
@@ -191,3 +192,7 @@ def approx_popularity_quantiles_by_genre(spark: SparkSession, tables_dir: str) -
 
 def search_page_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.search_page_copies(_pages(spark, tables_dir))
+
+
+def track_popularity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return popularity.track_popularity_history(_pages(spark, tables_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tejido.plans import fixed_width as W
+from tejido.plans import transactions
 from tejido.sinks.csv import read_csv, write_csv
 from tejido.sources.batch_lines import read_batch_files, read_batch_lines, read_layout
 from tejido.sources.tables import read_table
@@ -132,3 +133,16 @@ def fixed_width_hot_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     parsed, leaves = _parsed_table(spark, tables_dir)
     return W.fixed_width_hot_values(parsed.checkpoint(eager=True), leaves)
+
+
+def typed_transactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the records with real dates and amounts to ``<out>/transactions``, one column
+    per leaf, and every value that is neither to ``<out>/rejected``."""
+    ensure_checkpoint_dir(spark)
+    parsed, leaves = _parsed_table(spark, tables_dir)
+    typed = transactions.typed_transactions(parsed, leaves).checkpoint()
+    out = out_dir or job_dir(spark, "typed_transactions", fresh=True)
+    transactions.typed_columns(typed, leaves).write.parquet(f"{out}/transactions")
+    transactions.rejected_values(typed, leaves).write.parquet(f"{out}/rejected")
+    log.info("typed records written to %s", out)
+    return typed.drop("fields")

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tejido.functions.dates import iso_date
+from tejido.plans import buying
 from tejido.plans import estimates as E
+from tejido.plans import ledger
 from tejido.plans import sales as S
 from tejido.sources.sales import read_sales_tables, register_sales_views, typed_sales
 from tejido.storage import job_dir
@@ -215,3 +217,29 @@ def sales_late_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_sales_tables(spark, tables_dir)
     return S.sales_returns(t.ventas)
+
+
+def clean_sales_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every sale, typed, to ``<out>/ledger``: clean ones under ``estado=clean``, the
+    others with their problems under ``estado=set_aside``. ``<out>/problems`` counts the
+    sales per problem. Returns the sales of both."""
+    t = read_sales_tables(spark, tables_dir)
+    out = out_dir or job_dir(spark, "sales_ledger", fresh=True)
+    state = F.when(F.size("problemas") == 0, "clean").otherwise("set_aside")
+    sales = ledger.clean_sales_ledger(t.clientes, t.productos, t.ventas)
+    sales.withColumn("estado", state).write.partitionBy("estado").parquet(f"{out}/ledger")
+    written = spark.read.schema(sales.schema).parquet(f"{out}/ledger").select(*sales.columns)
+    counts = written.select(F.explode("problemas").alias("problema")).groupBy("problema").agg(F.count("*").alias("ventas"))
+    counts.write.parquet(f"{out}/problems")
+    log.info("sales ledger written to %s", out)
+    return written
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str, min_share: str = buying.MIN_SHARE) -> DataFrame:
+    t = read_sales_tables(spark, tables_dir)
+    return buying.products_bought_together(t.clientes, t.productos, t.ventas, min_share)
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, tables_dir)
+    return buying.customer_cohort_retention(t.clientes, t.ventas)

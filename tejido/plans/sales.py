@@ -370,25 +370,23 @@ def sales_date_quarantine(ventas: DataFrame) -> DataFrame:
     )
 
 
+def repeated_entries(ventas: DataFrame) -> DataFrame:
+    """Values of buyer, product, date text and units that two sales or more share, with
+    the first such sale: ``_id_cliente, _id_producto, _fecha, _cantidad, first_id``.
+
+    Partial counts combine map-side, so a huge group costs one row per task.
+    """
+    keys = [F.col(k).alias(f"_{k}") for k in ("id_cliente", "id_producto", "fecha", "cantidad")]
+    return ventas.groupBy(*keys).agg(_n().alias("_n"), F.min("id_venta").alias("first_id")).where("_n >= 2").drop("_n")
+
+
 def duplicate_sale_entries(ventas: DataFrame) -> DataFrame:
     """Rows repeating an earlier row's buyer, product, date text and units.
 
-    Groups are found with an aggregation (partial counts combine map-side, so a
-    huge group costs one row per task); only rows of repeated groups are joined
-    back, on null-safe keys.
+    Only groups of two or more are joined back, on null-safe keys.
     """
-    keys = ["id_cliente", "id_producto", "fecha", "cantidad"]
-    groups = (
-        ventas.groupBy(*keys)
-        .agg(_n().alias("_n"), F.min("id_venta").alias("first_id"))
-        .where(F.col("_n") >= 2)
-    )
-    cond = [ventas[k].eqNullSafe(groups[k]) for k in keys]
-    return (
-        ventas.join(groups, cond)
-        .where(ventas["id_venta"] != groups["first_id"])
-        .select(ventas["id_venta"], groups["first_id"])
-    )
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in ("id_cliente", "id_producto", "fecha", "cantidad")]
+    return ventas.join(repeated_entries(ventas), same).where("id_venta != first_id").select("id_venta", "first_id")
 
 
 def namesake_customers(clientes: DataFrame) -> DataFrame:
