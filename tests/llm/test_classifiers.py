@@ -46,6 +46,12 @@ def test_samples_are_bounded_and_repeatable(spark):
     assert sum(r.label for r in first) == 20
 
 
+def test_samples_fill_up_in_large_and_small_classes(spark):
+    labels = spark.range(30_000).selectExpr("id as doc_id", "case when id % 1000 = 0 then 1 when id % 7 = 0 then null else 0 end as y")
+    found = samples.sample_per_class(labels, "y", 200).groupBy("label").count().collect()
+    assert {r["label"]: r["count"] for r in found} == {0: 200, 1: 30}
+
+
 def test_no_known_language(spark, documents):
     docs = documents([(1, "abc", None, None), (2, None, None, None)])
     assert {r.lang_pred for r in language.identify_languages(docs).collect()} == {"und"}
