@@ -182,17 +182,13 @@ def with_text_columns(
 
 
 def distinct_shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and code of the distinct shingles of each row, sorted by row and code.
-
-    The row number takes the place of the code's lowest bits, about 12 of 64 in a chunk.
-    """
+    """Row and code of the distinct shingles of each row, sorted by row and code."""
     rows, codes = shingles(words, size)
-    bits = np.uint64(max(int(words.rows - 1).bit_length(), 1))
-    key = np.sort((rows.astype(np.uint64) << (np.uint64(64) - bits)) | (codes >> bits))
-    new = np.ones(len(key), bool)
-    new[1:] = key[1:] != key[:-1]
-    key = key[new]
-    return (key >> (np.uint64(64) - bits)).astype(np.int64), key << bits
+    order = np.lexsort((codes, rows))
+    rows, codes = rows[order], codes[order]
+    new = np.ones(len(codes), bool)
+    new[1:] = (codes[1:] != codes[:-1]) | (rows[1:] != rows[:-1])
+    return rows[new], codes[new]
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, least: int = 50_000) -> Iterator[pa.Table]:

@@ -62,3 +62,16 @@ def test_one_row_of_each_group_stays(spark, documents):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [5, 6, 7]
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_copies_are_found_across_partitions_of_any_size(spark, documents):
+    rng = random.Random(8)
+    text = lambda: [f"w{rng.randrange(10**6)}" for _ in range(150)]
+    equal, near = text(), text()
+    few = [(0, " ".join(equal), "en", "web"), (1, " ".join(near), "en", "web")]
+    many = [(i, " ".join(text()), "en", "web") for i in range(4, 602)]
+    many += [(2, " ".join(equal), "en", "web"), (3, " ".join([*near[:-1], "other"]), "en", "web")]
+    small, large = documents(few).coalesce(1), documents(many).coalesce(1)
+    docs = spark.createDataFrame(small.rdd.union(large.rdd), small.schema)
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert found == {i: {2: 0, 3: 1}.get(i, i) for i in range(602)}
