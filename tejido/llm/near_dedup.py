@@ -3,16 +3,14 @@
 1. Each document becomes the set of its distinct five-word shingles. Equal sets are one
    class from here on, so exact copies cost nothing further.
 2. A signature holds the minima of 96 hash functions over the set. It is read in 16
-   orders, each starting at another value. Documents whose signatures begin alike in one
-   of them lie in one region of that order. A region starts at four common values and
-   deepens, where it is crowded, until it fits one task.
+   orders, each starting at another value. Documents whose signatures begin with the same
+   four values in one of them lie in one region of that order.
 3. Within a region, pairs whose signatures agree often enough become candidates, and
    chains of candidates become clusters.
 4. The texts of each cluster meet once, and their full shingle sets decide which links hold.
 
 Two documents as similar as the threshold miss each other in all orders with a
-probability below 1 in 100,000. A region deepens only beyond ``CELL_ROWS`` different
-texts; pairs it splits can still meet in the other orders.
+probability below 1 in 100,000. A region too large for one task is cut into blocks, and every two blocks meet in a task, so that no pair is left out.
 """
 
 from __future__ import annotations
@@ -21,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,8 +32,8 @@ SHINGLE = 5
 PERCENT = 85
 VALUES = 96
 ORDERS = 16
-#: Common values that make a region, and how it deepens.
-DEPTHS = (4, 8, 16, 32, 96)
+#: Common values that make a region.
+DEPTH = 4
 #: Most different texts, and most shingles, that one region or cluster gives a task.
 CELL_ROWS = 4000
 CELL_SHINGLES = 4_000_000
@@ -152,28 +150,24 @@ class _Tables:
         return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
 
 
+def _meetings(rows: DataFrame, parts: Column) -> DataFrame:
+    """``cell, row_id`` with every cell of ``rows`` cut into ``parts`` blocks (two or more):
+    each two blocks become a cell, so every two rows still meet."""
+    blocks = rows.select("cell", "row_id", parts.cast("int").alias("parts")).withColumn("own", F.pmod(F.xxhash64("row_id"), "parts"))
+    met = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("own != other")
+    return met.select(F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "row_id")
+
+
 def _regions(reps: DataFrame, tables: _Tables) -> DataFrame:
     """``cell, row_id``: the regions, of all orders, that hold two classes or more."""
     twice = F.concat("signature", "signature")
-    at = lambda order, depth: F.xxhash64(order, F.substring(twice, order * (2 * VALUES // ORDERS) + 1, F.lit(2 * depth)))
-    rows = reps.select("row_id", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("order"), at(F.col("order"), DEPTHS[0]).alias("cell"))
-    done = None
-    for level, depth in enumerate(DEPTHS):
-        sizes = rows.groupBy("cell").agg(F.count("*").alias("rows")).where("rows > 1")
-        shared = tables.keep(f"shared_{depth}", rows.join(sizes, "cell"))
-        fits = shared.where(F.col("rows") <= CELL_ROWS).select("cell", "row_id")
-        done = fits if done is None else done.unionByName(fits)
-        crowded = shared.where(F.col("rows") > CELL_ROWS)
-        if crowded.isEmpty():
-            return done
-        if level + 1 < len(DEPTHS):
-            rows = crowded.select("row_id", "order").join(reps, "row_id").select("row_id", "order", at(F.col("order"), DEPTHS[level + 1]).alias("cell"))
-    # Equal signatures throughout: any split will do that leaves one document in every part.
-    parts = F.ceil(F.col("rows") / (CELL_ROWS - 1)).cast("int")
-    common = crowded.groupBy("cell").agg(F.min("row_id").alias("row_id"), F.max("rows").alias("rows"))
-    some = crowded.select(F.xxhash64("cell", F.pmod(F.xxhash64("row_id"), parts)).alias("cell"), "row_id")
-    every = common.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), (parts - 1).cast("long")))).select(F.xxhash64("cell", "part").alias("cell"), "row_id")
-    return done.unionByName(some.unionByName(every).distinct())
+    order = F.col("order")
+    start = F.substring(twice, order * (2 * VALUES // ORDERS) + 1, F.lit(2 * DEPTH))
+    rows = reps.select("row_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("order")).select("row_id", F.xxhash64(order, start).alias("cell"))
+    sizes = rows.groupBy("cell").agg(F.count("*").alias("rows")).where("rows > 1")
+    shared = tables.keep("shared", rows.join(sizes, "cell"))
+    fits = shared.where(F.col("rows") <= CELL_ROWS).select("cell", "row_id")
+    return fits.unionByName(_meetings(shared.where(F.col("rows") > CELL_ROWS), F.ceil(2 * F.col("rows") / CELL_ROWS)))
 
 
 def _labels(docs: DataFrame, reps: DataFrame, tables: _Tables, text: str) -> DataFrame:

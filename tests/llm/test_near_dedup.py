@@ -75,3 +75,15 @@ def test_copies_are_found_across_partitions_of_any_size(spark, documents):
     docs = spark.createDataFrame(small.rdd.union(large.rdd), small.schema)
     found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()}
     assert found == {i: {2: 0, 3: 1}.get(i, i) for i in range(602)}
+
+
+def test_pairs_of_a_crowded_region_all_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "CELL_ROWS", 12)
+    rng = random.Random(3)
+    rows = [(i, bytes(8) + rng.randbytes(2 * near_dedup.VALUES - 8)) for i in range(50)]
+    reps = spark.createDataFrame(rows, "row_id long, signature binary")
+    cells = {}
+    for r in near_dedup._regions(reps, near_dedup._Tables(reps)).collect():
+        cells.setdefault(r.cell, set()).add(r.row_id)
+    assert {(a, b) for c in cells.values() for a in c for b in c if a < b} == {(a, b) for b in range(50) for a in range(b)}
+    assert max(map(len, cells.values())) < 24
