@@ -10,7 +10,8 @@
 4. The texts of each cluster meet once, and their full shingle sets decide which links hold.
 
 Two documents as similar as the threshold miss each other in all orders with a
-probability below 1 in 100,000. A region too large for one task is cut into blocks, and every two blocks meet in a task, so that no pair is left out.
+probability below 1 in 100,000. A region or cluster too large for one task is cut into
+blocks, and every two blocks meet in a task, so that no pair is left out.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tejido.llm.words import distinct_shingles, free_name, mix, split_words, whole_groups, with_text_columns
+from tejido.llm.words import chunks, distinct_shingles, free_name, mix, split_words, whole_groups, with_text_columns
 from tejido.operators.graph import connected_components
 from tejido.storage import job_dir
 
@@ -34,9 +35,9 @@ VALUES = 96
 ORDERS = 16
 #: Common values that make a region.
 DEPTH = 4
-#: Most different texts, and most shingles, that one region or cluster gives a task.
+#: Most different texts, and most bytes of text, that one region or cluster gives a task.
 CELL_ROWS = 4000
-CELL_SHINGLES = 4_000_000
+CELL_BYTES = 32 << 20
 #: Share of equal signature values that makes a candidate; over five standard errors below the threshold.
 LIKELY = 0.65
 
@@ -103,10 +104,14 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _linked(row: np.ndarray, code: np.ndarray, n: int) -> np.ndarray:
-    """Root of each of ``n`` sets, linking all that are similar enough on their full sets."""
+    """Root of each of ``n`` sets, none empty, linking all that are similar enough on their full sets."""
     size = np.bincount(row, minlength=n)
-    start = np.concatenate([[0], np.cumsum(size)])
+    start = np.cumsum(size) - size
+    kinds, kind = np.unique(code, return_inverse=True)
+    mine = np.zeros(len(kinds), bool)
     root, waiting = np.arange(n), np.ones(n, bool)
+    # The sets that were waiting when half of those before them were linked, and their codes.
+    left, codes = np.arange(n), kind
     for first in range(n):
         if not waiting[first]:
             continue
@@ -114,27 +119,38 @@ def _linked(row: np.ndarray, code: np.ndarray, n: int) -> np.ndarray:
         queue = [first]
         while queue and waiting.any():
             one = queue.pop()
-            mine = code[start[one] : start[one + 1]]
-            rest = waiting[row]
-            others, codes = row[rest], code[rest]
-            place = np.minimum(np.searchsorted(mine, codes), len(mine) - 1)
-            common = np.bincount(others[mine[place] == codes], minlength=n)
-            found = np.flatnonzero(waiting & (100 * common >= PERCENT * (size + size[one] - common)))
+            if 2 * waiting[left].sum() < len(left):
+                codes = codes[np.repeat(waiting[left], size[left])]
+                left = left[waiting[left]]
+            own = kind[start[one] : start[one] + size[one]]
+            mine[own] = True
+            common = np.add.reduceat(mine[codes], np.cumsum(size[left]) - size[left], dtype=np.int64)
+            mine[own] = False
+            found = left[waiting[left] & (100 * common >= PERCENT * (size[left] + size[one] - common))]
             waiting[found] = False
             root[found] = first
             queue.extend(found.tolist())
     return root
 
 
+def _shingle_sets(cell: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Row and code of the distinct shingles of a cell's texts, taken in runs of bounded size."""
+    rows, codes, at = [], [], 0
+    for part in chunks(iter(cell.select(["text"]).to_batches()), "text"):
+        row, code = distinct_shingles(split_words(part.column(0)), SHINGLE)
+        rows.append(row + at)
+        codes.append(code)
+        at += part.num_rows
+    return np.concatenate(rows), np.concatenate(codes)
+
+
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links u-v between texts of a cluster that hold on full shingle sets."""
-    for table in whole_groups(batches, "cell", least=1000):
+    for table in whole_groups(batches, "cell", least=1):
         cell, row_id = table.column("cell").to_numpy(), table.column("row_id").to_numpy()
-        texts = table.column("text").combine_chunks()
         edges = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1], True])
         for a, b in zip(edges[:-1], edges[1:]):
-            row, code = distinct_shingles(split_words(texts.slice(a, b - a)), SHINGLE)
-            root = _linked(row, code, b - a)
+            root = _linked(*_shingle_sets(table.slice(a, b - a)), b - a)
             yield pa.RecordBatch.from_arrays([pa.array(row_id[a:b]), pa.array(row_id[a:b][root])], names=["u", "v"])
 
 
@@ -172,25 +188,19 @@ def _regions(reps: DataFrame, tables: _Tables) -> DataFrame:
 
 def _labels(docs: DataFrame, reps: DataFrame, tables: _Tables, text: str) -> DataFrame:
     """``row_id, root`` for every class that is linked to another."""
-    regions = _regions(reps, tables)
-    signed = regions.join(reps.select("row_id", "signature"), "row_id")
+    signed = _regions(reps, tables).join(reps.select("row_id", "signature"), "row_id")
     links = tables.keep("candidates", signed.repartition("cell").sortWithinPartitions("cell").mapInArrow(_candidates, "u long, v long").distinct())
     ends = links.select(F.explode(F.array("u", "v")).alias("vertex")).distinct()
-    clusters = tables.keep("clusters", connected_components(ends, links).join(reps.select(F.col("row_id").alias("vertex"), "n_shingles"), "vertex"))
-    weight = clusters.groupBy("component").agg(F.count("*").alias("rows"), F.sum("n_shingles").alias("shingles"))
-    large = (F.col("rows") > CELL_ROWS) | (F.col("shingles") > CELL_SHINGLES)
-    weighed = clusters.join(weight.select("component", large.alias("large")), "component")
-    cells = weighed.where("not large").select(F.col("component").alias("cell"), F.col("vertex").alias("row_id"))
-    split = weighed.where("large").select(F.col("vertex").alias("row_id"))
-    has_split = not split.isEmpty()
-    if has_split:
-        cells = cells.unionByName(regions.join(split, "row_id").select("cell", "row_id"))
-    cells = tables.keep("cells", cells)
+    clusters = tables.keep("clusters", connected_components(ends, links).join(reps.select(F.col("row_id").alias("vertex"), "n_bytes"), "vertex"))
+    load = F.greatest(F.count("*") / CELL_ROWS, F.sum("n_bytes") / CELL_BYTES)
+    weighed = clusters.join(clusters.groupBy("component").agg(load.alias("load")), "component").select(F.col("component").alias("cell"), F.col("vertex").alias("row_id"), "load")
+    large = weighed.where("load > 1")
+    cells = tables.keep("cells", weighed.where("load <= 1").select("cell", "row_id").unionByName(_meetings(large, F.ceil(2 * F.col("load")))))
     texts = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(text).alias("text")).join(cells, "row_id").select("cell", "row_id", "text")
     confirmed = tables.keep("confirmed", texts.repartition("cell").sortWithinPartitions("cell").mapInArrow(_confirm, "u long, v long"))
-    if has_split:
-        return connected_components(ends, confirmed).select(F.col("vertex").alias("row_id"), F.col("component").alias("root"))
-    return confirmed.select(F.col("u").alias("row_id"), F.col("v").alias("root"))
+    if large.isEmpty():
+        return confirmed.select(F.col("u").alias("row_id"), F.col("v").alias("root"))
+    return connected_components(ends, confirmed).select(F.col("vertex").alias("row_id"), F.col("component").alias("root"))
 
 
 def near_duplicate_groups(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -204,11 +214,11 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text") -> DataFrame:
     time, as a table on disk does.
     """
     tables = _Tables(docs)
-    narrow = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", F.col(text).alias("body"))
-    signed = tables.keep("signed", with_text_columns(narrow, "body", _sign, SIGNED, ["row_id", "doc_id"]))
-    first = F.min(F.struct(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), "row_id")).alias("first")
+    narrow = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", F.octet_length(text).alias("n_bytes"), F.col(text).alias("body"))
+    signed = tables.keep("signed", with_text_columns(narrow, "body", _sign, SIGNED, ["row_id", "doc_id", "n_bytes"]))
+    first = F.min(F.struct(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), "row_id", "n_bytes")).alias("first")
     classes = tables.keep("classes", signed.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(first, F.first("signature").alias("signature")))
-    reps = classes.select("first.row_id", "n_shingles", "signature")
+    reps = classes.select("first.row_id", "first.n_bytes", "signature")
     labels = _labels(docs, reps, tables, text)
     rooted = tables.keep("rooted", classes.select("set_a", "set_b", "first", F.col("first.row_id").alias("row_id")).join(labels, "row_id", "left").select("set_a", "set_b", "first", F.coalesce("root", "row_id").alias("root")))
     heads = rooted.groupBy("root").agg(F.min("first").alias("head"))

@@ -87,3 +87,16 @@ def test_pairs_of_a_crowded_region_all_meet(spark, monkeypatch):
         cells.setdefault(r.cell, set()).add(r.row_id)
     assert {(a, b) for c in cells.values() for a in c for b in c if a < b} == {(a, b) for b in range(50) for a in range(b)}
     assert max(map(len, cells.values())) < 24
+
+
+def test_clusters_of_long_texts_are_compared_in_blocks(spark, documents, monkeypatch, scratch):
+    monkeypatch.setattr(near_dedup, "CELL_BYTES", 10_000, raising=False)
+    tables, keep = {}, near_dedup._Tables.keep
+    monkeypatch.setattr(near_dedup._Tables, "keep", lambda self, name, df: tables.setdefault(name, keep(self, name, df)))
+    texts = _texts()
+    documents(texts).write.parquet(scratch + "/docs")
+    docs = spark.read.parquet(scratch + "/docs")
+    rows = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_dedup.near_duplicates(docs).collect()}
+    assert [rows[i] for i in range(len(texts))] == _expected(texts)
+    sizes = docs.selectExpr("monotonically_increasing_id() as row_id", "octet_length(text) as n").join(tables["cells"], "row_id")
+    assert sizes.groupBy("cell").sum("n").agg({"sum(n)": "max"}).first()[0] < 20_000
