@@ -1,15 +1,15 @@
 """Log probability of texts under a word-pair model held in a Bloom filter.
 
-Training counts every word, and every pair of frequent words, in the corpus. The counts go
-into a log-frequency Bloom filter: an entry of count c is inserted once for each power of
-two up to c, so probing for one power after another, until a probe fails, gives the
-count's magnitude. The filter is broadcast; scoring needs no other table.
+Training counts every word and every pair of words in the corpus. Frequent ones go into a
+log-frequency Bloom filter: an entry of count c is inserted once for each power of two up
+to c, so probing for one power after another, until a probe fails, gives the count's
+magnitude. The filter is broadcast.
 
 What is broadcast has a bound that the corpus cannot exceed. Words and pairs enter by their
 share of all words, so there are at most ``1 / WORD_SHARE`` and ``1 / PAIR_SHARE`` of them.
+All others find their counts by a join, and enter the score with the same magnitudes.
 
-A baseline score by exact word counts comes along. Words above ``WORD_SHARE`` find their
-count in a broadcast table, all others by a join.
+A baseline score by exact word counts comes along.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +29,7 @@ from tejido.storage import job_dir
 
 #: Least share of all words that a word, or a pair, of the broadcast tables has.
 WORD_SHARE, PAIR_SHARE = 2.5e-7, 2.5e-8
-#: Least count of a pair in the filter.
+#: Least count of a pair in the filter; pairs seen once are found by the join.
 LEAST_PAIR = 2
 #: The fold, of ``FOLDS``, that nothing is learnt from.
 FOLDS, HELD_OUT = 10, 0
@@ -143,6 +143,11 @@ class CountFilter:
         return np.where(found > 1, 1.5 * 2.0 ** (found - 1), found)
 
 
+def magnitude(n: Column) -> Column:
+    """A count above 0 as the filter gives it."""
+    return F.when(n > 1, 1.5 * F.pow(F.lit(2.0), F.length(F.bin(n)) - 1)).otherwise(n.cast("double"))
+
+
 def build_filter(counts: DataFrame) -> CountFilter:
     """The filter of a table ``code, n``. Every task fills segments of its own."""
     rows = counts.select(F.shiftrightunsigned("code", 58).cast("int").alias("segment"), "code", "n")
@@ -165,50 +170,70 @@ def build_filter(counts: DataFrame) -> CountFilter:
 SCORED = [
     T.StructField("n_tokens", T.LongType()), T.StructField("known", T.LongType()), T.StructField("base", T.DoubleType()),
     T.StructField("score", T.DoubleType()), T.StructField("rare", T.ArrayType(T.LongType())), T.StructField("times", T.ArrayType(T.IntegerType())),
+    T.StructField("pair", T.ArrayType(T.LongType())), T.StructField("second", T.ArrayType(T.LongType())),
+    T.StructField("alone", T.ArrayType(T.DoubleType())), T.StructField("often", T.ArrayType(T.IntegerType())),
 ]
 
 
+def _per_row(row: np.ndarray, kind: np.ndarray, kinds: int, rows: int) -> tuple[np.ndarray, pa.Array, pa.Array]:
+    """The distinct kinds of each row, where each row's begin, and how often each occurs."""
+    both, times = np.unique(row * np.int64(kinds) + kind, return_counts=True)
+    cuts = np.searchsorted(both, np.arange(rows + 1) * np.int64(kinds)).astype(np.int32)
+    return both % max(kinds, 1), pa.array(cuts), pa.array(times.astype(np.int32))
+
+
 @dataclass
 class Model:
-    """Exact counts of frequent words, and the filter that knows words and pairs."""
+    """Exact counts of frequent words, and the filter that knows frequent words and pairs."""
 
     words: np.ndarray
     counts: np.ndarray
     filter: CountFilter
     total: int
     distinct: int
+    least_pair: int
+
+    @property
+    def norm(self) -> float:
+        return self.total + SMOOTHING * (self.distinct + 1)
 
-    def read(self, column: pa.Array) -> list[pa.Array]:
-        """``SCORED`` for every text; rare words come as codes and counts, and count as
-        unknown in ``base``."""
+    def read(self, column: pa.Array, learnt: bool) -> list[pa.Array]:
+        """``SCORED`` for every text. Rare words come as codes and counts, and count as unknown
+        in ``base`` and ``score``. Pairs that are rare, or end in a rare word, come as codes
+        and counts with that word or the magnitude of a frequent one; ``score`` lacks them. If the filter has all pairs seen twice, others of a ``learnt``
+        text were seen once."""
         row, code = tokens(column)
         n = len(column)
-        norm = np.log10(self.total + SMOOTHING * (self.distinct + 1))
         kinds, kind = np.unique(code, return_inverse=True)
         frequent, place = member(self.words, kinds)
         exact = np.where(frequent, self.counts[place] if len(self.counts) else 0, 0)
         size = np.bincount(row, minlength=n)
-        base = np.bincount(row, np.log10(exact + SMOOTHING)[kind], n) - size * norm
-        alone = self.filter.count(kinds)
-        before = np.concatenate([[np.searchsorted(kinds, END)], kind[:-1]])
-        pair, which = np.unique(pairs(code)[1], return_inverse=True)
-        together = self.filter.count(pair)[which]
-        one = (alone + SMOOTHING)[kind] / 10**norm
-        chance = (np.minimum(together, alone[before]) + PRIOR * one) / (alone[before] + PRIOR)
-        rare = np.flatnonzero(~frequent[kind])
-        doc_word = np.sort(row[rare] * np.int64(len(kinds)) + kind[rare])
-        first = np.flatnonzero(np.r_[True, doc_word[1:] != doc_word[:-1]]) if len(rare) else rare
-        times = np.diff(np.append(first, len(rare))).astype(np.int32)
-        doc, word = doc_word[first] // len(kinds), doc_word[first] % len(kinds)
-        cuts = pa.array(np.searchsorted(doc, np.arange(n + 1)).astype(np.int32))
+        base = np.bincount(row, np.log10(exact + SMOOTHING)[kind], n) - size * np.log10(self.norm)
+        alone = np.where(frequent, self.filter.count(kinds), 0.0)
+        prior = PRIOR * (alone + SMOOTHING) / self.norm
+        # Every token of a text, the end included, is once a word and once the word before.
+        apart = np.log10(prior) - np.log10(alone + PRIOR)
+        pair, first, which = np.unique(pairs(code)[1], return_index=True, return_inverse=True)
+        word, together = kind[first], self.filter.count(pair)
+        inside = together >= 2 ** (self.least_pair.bit_length() - 1)
+        if learnt and self.least_pair == 2:
+            together, inside = np.where(inside, together, 1), True
+        held = frequent[word] & inside
+        gain = np.where(held, np.log10(1 + together / prior[word]), 0)
+        rare, open_ = ~frequent[kind], ~held[which]
+        words, word_cuts, times = _per_row(row[rare], kind[rare], len(kinds), n)
+        probes, pair_cuts, often = _per_row(row[open_], which[open_], len(pair), n)
+        second = word[probes]
+        lists = [(word_cuts, pa.array(kinds[words].view(np.int64))), (word_cuts, times), (pair_cuts, pa.array(pair[probes].view(np.int64)))]
+        lists += [(pair_cuts, pa.array(kinds[second].view(np.int64), mask=frequent[second])), (pair_cuts, pa.array(alone[second])), (pair_cuts, often)]
         return [
-            pa.array(size), pa.array(np.bincount(row[frequent[kind]], minlength=n)), pa.array(base), pa.array(np.bincount(row, np.log10(chance), n)),
-            pa.ListArray.from_arrays(cuts, pa.array(kinds[word].view(np.int64))), pa.ListArray.from_arrays(cuts, pa.array(times)),
+            pa.array(size), pa.array(np.bincount(row[~rare], minlength=n)), pa.array(base), pa.array(np.bincount(row, apart[kind] + gain[which], n)),
+            *(pa.ListArray.from_arrays(*x) for x in lists),
         ]
 
 
-def train(docs: DataFrame, folder: str) -> tuple[Model, DataFrame]:
-    """The model of all texts of ``docs``, and the exact counts of all words, ``code, n``."""
+def train(docs: DataFrame, folder: str) -> tuple[Model, DataFrame, DataFrame]:
+    """The model of all texts of ``docs``, and the exact counts of all words and of all pairs, ``code, n``."""
     spark = docs.sparkSession
     count_codes(docs, lambda column: tokens(column)[1]).write.parquet(f"{folder}/words")
     words = spark.read.schema("code long, n long").parquet(f"{folder}/words")
@@ -218,20 +243,18 @@ def train(docs: DataFrame, folder: str) -> tuple[Model, DataFrame]:
     code, n = table.column("code").to_numpy().view(np.uint64), table.column("n").to_numpy()
     order = np.argsort(code)
     known, counts = code[order], n[order]
-    # A pair cannot be more frequent than its words.
-    able = known[counts >= max(LEAST_PAIR, total * PAIR_SHARE)]
-
-    def both_able(column: pa.Array) -> np.ndarray:
-        _, code = tokens(column)
-        kinds, kind = np.unique(code, return_inverse=True)
-        fits = member(able, kinds)[0][kind]
-        before = np.concatenate([[True], fits[:-1]])
-        return pairs(code)[1][fits & before]
-
-    kept = count_codes(docs, both_able).where(F.col("n") >= max(LEAST_PAIR, total * PAIR_SHARE))
-    kept.unionByName(frequent).write.parquet(f"{folder}/entries")
-    entries = spark.read.schema("code long, n long").parquet(f"{folder}/entries")
-    return Model(known, counts, build_filter(entries), total, distinct), words
+    count_codes(docs, lambda column: pairs(tokens(column)[1])[1]).write.parquet(f"{folder}/pairs")
+    both = spark.read.schema("code long, n long").parquet(f"{folder}/pairs")
+    # The lowest count that leaves no more than 1 / PAIR_SHARE pairs; this share of all words always does.
+    least = max(LEAST_PAIR, int(np.ceil(total * PAIR_SHARE)))
+    sizes = both.where(F.col("n") >= LEAST_PAIR).groupBy(F.least("n", F.lit(least)).alias("n")).agg(F.count("*").alias("pairs")).collect()
+    entries = 0
+    for size in sorted(sizes, reverse=True):
+        entries += size["pairs"]
+        if entries * PAIR_SHARE > 1:
+            break
+        least = size["n"]
+    return Model(known, counts, build_filter(both.where(F.col("n") >= least).unionByName(frequent)), total, distinct, least), words, both
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -242,17 +265,33 @@ def score_texts(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = job_dir(spark, "language_model", fresh=True)
     learnt = docs.where(fold(F.col("doc_id"), FOLDS) != HELD_OUT)
-    model, words = train(learnt, folder)
+    model, words, both = train(learnt, folder)
     shared = spark.sparkContext.broadcast(model)
     numbered = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "text")
-    scored = with_text_columns(numbered, "text", lambda column: shared.value.read(column), SCORED, ["row_id", "doc_id"])
+    held_out = fold(F.col("doc_id"), FOLDS) == HELD_OUT
+
+    def read(some: DataFrame, learnt: bool) -> DataFrame:
+        return with_text_columns(some, "text", lambda column: shared.value.read(column, learnt), SCORED, ["row_id", "doc_id"])
+
+    scored = read(numbered.where(~held_out), True).unionByName(read(numbered.where(held_out), False))
     scored.write.parquet(f"{folder}/scored")
     scored = spark.read.schema(scored.schema).parquet(f"{folder}/scored")
     rare = scored.select("row_id", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("row_id", F.col("r.rare").alias("code"), "r.times")
     gain = F.col("times") * (F.log10(F.col("n") + SMOOTHING) - float(np.log10(SMOOTHING)))
-    found = rare.join(words.where(F.col("n") < model.total * WORD_SHARE), "code").groupBy("row_id").agg(F.sum("times").alias("more"), F.sum(gain).alias("gain"))
-    return scored.drop("rare", "times").join(found, "row_id", "left").select(
-        "doc_id", (fold(F.col("doc_id"), FOLDS) == HELD_OUT).alias("held_out"), "n_tokens",
+    size = magnitude(F.col("n"))
+    lift = F.col("times") * (F.log10((size + SMOOTHING) / (size + PRIOR)) - float(np.log10(SMOOTHING / PRIOR)))
+    uncommon = words.where(F.col("n") < model.total * WORD_SHARE)
+    found = rare.join(uncommon, "code").select("row_id", F.col("times").alias("more"), gain.alias("gain"), lift.alias("lift"))
+    probes = scored.select("row_id", F.explode(F.arrays_zip("pair", "second", "alone", "often")).alias("p")).select("row_id", F.col("p.pair").alias("code"), "p.second", "p.alone", "p.often")
+    after_common = probes.where("second is null").join(both, "code").select("row_id", "n", "alone", "often")
+    ends = uncommon.select(F.col("code").alias("second"), magnitude(F.col("n")).alias("alone"))
+    after_rare = probes.where("second is not null").drop("alone").join(both, "code").join(ends, "second").select("row_id", "n", "alone", "often")
+    lift = F.col("often") * F.log10(1 + size * model.norm / (PRIOR * (F.col("alone") + SMOOTHING)))
+    linked = after_common.unionByName(after_rare).select("row_id", F.lit(0).alias("more"), F.lit(0.0).alias("gain"), lift.alias("lift"))
+    found = found.unionByName(linked).groupBy("row_id").agg(*(F.sum(c).alias(c) for c in ("more", "gain", "lift")))
+    return scored.drop("rare", "times", "pair", "second", "alone", "often").join(found, "row_id", "left").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens",
         (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("gain", F.lit(0.0))).alias("base_score"), "score",
+        (F.col("base") + F.coalesce("gain", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("lift", F.lit(0.0))).alias("score"),
     )

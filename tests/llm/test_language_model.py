@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tejido.llm import language_model as lm
 
@@ -56,6 +57,24 @@ def test_rare_words_are_counted_by_the_join(spark, documents, monkeypatch):
     _check(spark, documents)
 
 
+@pytest.mark.parametrize("share", [0, 0.003])
+def test_rare_words_and_pairs_count_in_the_score(spark, documents, monkeypatch, share):
+    monkeypatch.setattr(lm, "WORD_SHARE", share)
+    monkeypatch.setattr(lm, "PAIR_SHARE", share)
+    texts = _texts()
+    learnt = [_tokens(t) for i, t in enumerate(texts) if zlib.crc32(str(i).encode()) % 10]
+    alone, together = Counter(w for t in learnt for w in t), Counter(p for t in learnt for p in zip([None, *t], t))
+    size = lambda n: 1.5 * 2 ** (n.bit_length() - 1) if n > 1 else n
+    norm = sum(alone.values()) + 0.1 * (len(alone) + 1)
+    right = []
+    for r in lm.score_texts(documents(texts)).collect():
+        words, score = _tokens(texts[r.doc_id]), 0
+        for a, b in zip([None, *words], words):
+            score += math.log10((size(together[a, b]) + 50 * (size(alone[b]) + 0.1) / norm) / (size(alone[a]) + 50))
+        right.append(math.isclose(r.score, score, rel_tol=0.01))
+    assert np.mean(right) > 0.95
+
+
 def test_filter_finds_the_magnitude_of_counts():
     code = np.random.default_rng(1).integers(0, 1 << 57, 20000).astype(np.uint64)
     count = np.repeat([1, 2, 5, 1000], 5000)
