@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tejido.llm import decontaminate, exact_dedup, language, language_model, mixing, near_dedup, secrets, shards
+from tejido.llm import decontaminate, exact_dedup, language, language_model, mixing, near_dedup, neighbours, phrases, secrets, shards
 from tejido.llm import quality as text_quality
 from tejido.llm import toxicity as text_toxicity
 from tejido.sources.tables import read_table, table_path
@@ -58,3 +58,13 @@ def quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with nearly the same text."""
     return near_dedup.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest others of every twentieth vector."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"))
+
+
+def top_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The word pairs and triples of each language that belong together most."""
+    return phrases.mine_phrases(read_table(spark, folder, "documents"))

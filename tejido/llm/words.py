@@ -100,10 +100,11 @@ def split_words(column: pa.Array, word_bytes: np.ndarray = NON_SPACE, lower: boo
     ends[last] = inside[last]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     row = np.searchsorted(offsets, start, side="right") - 1
-    return Words(data, start, end, row, _codes(data, inside, start, end), len(column))
+    return Words(data, start, end, row, word_codes(data, inside, start, end), len(column))
 
 
-def _codes(data: np.ndarray, inside: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def word_codes(data: np.ndarray, inside: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A code for each word from its bytes; ``inside`` marks the bytes of words."""
     out, length = np.zeros(len(start), np.uint64), end - start
     step = powers(_STEP, int(length.max(initial=1)))
     for a in range(0, len(start), CODES_AT_ONCE):
