@@ -90,15 +90,18 @@ def slice_fixed_width(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_blank_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.drop_blank_records(slice_fixed_width(spark, tables_dir))
+    lines, leaves = _inputs(spark, tables_dir)
+    return W.drop_blank_records(W.data_lines(lines), leaves)
 
 
 def null_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.null_tokens(drop_blank_records(spark, tables_dir))
+    lines, leaves = _inputs(spark, tables_dir)
+    return W.null_tokens(W.data_lines(lines), leaves)
 
 
 def strip_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.strip_fields(null_tokens(spark, tables_dir))
+    lines, leaves = _inputs(spark, tables_dir)
+    return W.strip_fields(W.data_lines(lines), leaves)
 
 
 def batch_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:

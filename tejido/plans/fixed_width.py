@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tejido.functions.text import (
     DEFAULT_NULL_TOKENS,
+    LATIN1_WHITESPACE,
     drop_final_cr,
     latin1_text,
     reader_trim,
@@ -148,76 +149,73 @@ def scan_latin1_records(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", "line_no", text.alias("text"), F.length(text).alias("n_chars"))
 
 
-def _cuts(leaves: Iterable[Leaf]) -> list[Column]:
-    """Each leaf's characters, cut from the raw bytes and then decoded.
+def _spans(leaves: Iterable[Leaf]) -> Column:
+    """Where each field starts and how long it is, as one constant array."""
+    return F.array(*(F.struct(F.lit(lf.pos_ini).alias("start"), F.lit(lf.pos_fin - lf.pos_ini + 1).alias("length")) for lf in leaves))
+
+
+def _cut(span: Column) -> Column:
+    """A field's characters, cut from the raw bytes and then decoded.
 
     In Latin-1 a byte is a character, so a byte cut is a character cut; cutting
     bytes is constant time, while cutting decoded (UTF-8) text has to walk the
     line from its start for every field.
     """
-    return [latin1_text(F.substring("raw", lf.pos_ini, lf.pos_fin - lf.pos_ini + 1)) for lf in leaves]
+    return latin1_text(F.col("raw").substr(span["start"], span["length"]))
 
 
 def slice_fixed_width(data: DataFrame, leaves: Iterable[Leaf]) -> DataFrame:
     """``fields``: the characters at each leaf's positions, in leaf order,
     partial or empty past the end of the line, untrimmed. ``data`` holds the
     raw data lines (see ``data_lines``)."""
-    return data.select("file_name", "line_no", F.array(*_cuts(leaves)).alias("fields"))
-
+    return data.select("file_name", "line_no", F.transform(_spans(leaves), _cut).alias("fields"))
 
-def _reader_trimmed(fields: Column) -> Column:
-    return F.transform(fields, reader_trim)
 
+def has_value(leaves: Iterable[Leaf]) -> Column:
+    """True for a raw line with a field that is not empty after the reader trim. The
+    search stops at the first one. A field of only A0 bytes counts as a value."""
+    return F.exists(_spans(leaves), lambda span: reader_trim(_cut(span)) != "")
 
-def is_blank_record(trimmed_fields: Column) -> Column:
-    """True when every field is empty after the reader trim."""
-    return F.forall(trimmed_fields, lambda v: v == "")
 
+def clean_records(data: DataFrame, leaves: list[Leaf], tokens: Iterable[str] = (), strip: bool = False) -> DataFrame:
+    """Records with at least one value, each field trimmed, those equal to one of
+    ``tokens`` null, and with ``strip`` without Latin-1 whitespace at both ends.
 
-def _keep_non_blank(df: DataFrame, trimmed: Column) -> DataFrame:
-    """Rows whose trimmed fields are not all empty, with those fields.
-
-    The test and the fields come from one evaluation: the fields are wrapped
-    in a one-element array that is emptied for a blank record and exploded, so
-    the optimizer cannot push the test below the projection and cut every
-    field twice.
+    Nearly all lines hold no whitespace but blanks. There one quick trim does for
+    both kinds, and only short values are compared with the tokens.
     """
-    one = F.filter(F.array(trimmed), lambda a: F.exists(a, lambda v: v != ""))
-    return df.select("file_name", "line_no", F.explode(one).alias("fields"))
+    spans, tokens = _spans(leaves), list(tokens)
+    longest = max(map(len, tokens), default=0)
+    plain = F.transform(spans, lambda span: F.trim(_cut(span)))
+    trimmed = F.transform(spans, lambda span: reader_trim(_cut(span)))
+    whole = strip_latin1 if strip else lambda v: v
+    if tokens:
+        plain = F.transform(plain, lambda v: F.when((F.length(v) > longest) | ~v.isin(tokens), v))
+        trimmed = F.transform(trimmed, lambda v: F.when(~v.isin(tokens), whole(v)))
+    elif strip:
+        trimmed = F.transform(trimmed, whole)
+    odd = latin1_text("raw").rlike("[" + LATIN1_WHITESPACE.replace(" ", "") + "]")
+    return data.where(has_value(leaves)).select("file_name", "line_no", F.when(odd, trimmed).otherwise(plain).alias("fields"))
 
 
-def drop_blank_records(sliced: DataFrame) -> DataFrame:
-    """Records with at least one non-blank field, each field reader-trimmed.
-    A field of only A0 bytes or other Latin-1 whitespace is not blank here."""
-    return _keep_non_blank(sliced, _reader_trimmed(F.col("fields")))
+def drop_blank_records(data: DataFrame, leaves: list[Leaf]) -> DataFrame:
+    """Records with at least one non-blank field, each field reader-trimmed."""
+    return clean_records(data, leaves)
 
 
-def null_tokens(records: DataFrame, tokens: Iterable[str] = DEFAULT_NULL_TOKENS) -> DataFrame:
-    """Fields equal to a not-available token (exact, case-sensitive) become null."""
-    toks = list(tokens)
-    return records.select(
-        "file_name",
-        "line_no",
-        F.transform("fields", lambda v: F.when(~v.isin(toks), v)).alias("fields"),
-    )
+def null_tokens(data: DataFrame, leaves: list[Leaf], tokens: Iterable[str] = DEFAULT_NULL_TOKENS) -> DataFrame:
+    """Those records with fields equal to a not-available token (exact, case-sensitive) null."""
+    return clean_records(data, leaves, tokens)
 
 
-def strip_fields(records: DataFrame) -> DataFrame:
-    """Every non-null field loses Latin-1 whitespace at both ends."""
-    return records.select("file_name", "line_no", F.transform("fields", strip_latin1).alias("fields"))
+def strip_fields(data: DataFrame, leaves: list[Leaf], tokens: Iterable[str] = DEFAULT_NULL_TOKENS) -> DataFrame:
+    """Those records with every non-null field free of Latin-1 whitespace at both ends."""
+    return clean_records(data, leaves, tokens, strip=True)
 
 
-def parse_records(
-    lines: DataFrame, leaves: list[Leaf], tokens: Iterable[str] = DEFAULT_NULL_TOKENS
-) -> DataFrame:
-    """The parsed batch table: ``file_name, line_no, fields`` (one per leaf).
-
-    The cuts run in a generated projection over the raw bytes; trimming, the
-    blank test, null tokens and the Latin-1 strip then work element by element
-    on the array, and the blank test and the fields come from one evaluation.
-    """
-    sliced = slice_fixed_width(data_lines(lines), leaves)
-    return strip_fields(null_tokens(drop_blank_records(sliced), tokens))
+def parse_records(lines: DataFrame, leaves: list[Leaf], tokens: Iterable[str] = DEFAULT_NULL_TOKENS) -> DataFrame:
+    """The parsed batch table: ``file_name, line_no, fields`` (one per leaf)."""
+    return strip_fields(data_lines(lines), leaves, tokens)
 
 
 def as_columns(parsed: DataFrame, leaves: list[Leaf], keys: Iterable[str] = ()) -> DataFrame:
@@ -230,11 +228,10 @@ def as_columns(parsed: DataFrame, leaves: list[Leaf], keys: Iterable[str] = ())
 def batch_file_manifest(lines: DataFrame, leaves: list[Leaf]) -> DataFrame:
     """Per file: physical lines, dropped edge lines, dropped blank records, rows written."""
     per_file = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
-    sliced = slice_fixed_width(data_lines(lines), leaves)
-    blank = is_blank_record(_reader_trimmed(F.col("fields")))
-    data = sliced.groupBy("file_name").agg(
-        F.count(F.when(blank, 1)).alias("blank_dropped"),
-        F.count(F.when(~blank, 1)).alias("rows_written"),
+    checked = data_lines(lines).select("file_name", has_value(leaves).alias("kept"))
+    data = checked.groupBy("file_name").agg(
+        F.count_if(~F.col("kept")).alias("blank_dropped"),
+        F.count_if("kept").alias("rows_written"),
     )
     return per_file.join(data, "file_name", "left").select(
         "file_name",

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tejido.sources.tables import read_table
+from tejido.storage import job_dir
 
 BATCH_LINES_SCHEMA = "file_name string, line_no bigint, line binary"
 LAYOUT_SCHEMA = (
@@ -43,21 +44,22 @@ def read_batch_files(spark: SparkSession, path: str) -> DataFrame:
     Line numbers are rebuilt without putting a file in one task: each split
     knows its file and starting byte, rows keep their order inside a split, so
     a line's number is the number of lines in earlier splits of its file plus
-    its place in its own split. Only one row per split is aggregated and joined
-    back. The split table has as many rows as the file listing that Spark's driver
-    holds in any case, so it is broadcast and the lines stay in their tasks.
+    its place in its own split. Spark may cut the files differently each time it
+    reads them, so they are read once: the lines are written to the shared folder
+    with their splits, and everything else reads that copy. Only one row per
+    split is aggregated and joined back, and the split table has as many rows as
+    the file listing that Spark's driver holds in any case, so it is broadcast
+    and the lines stay in their tasks.
     """
-    raw = (
-        spark.read.option("lineSep", "\n")
-        .text(path)
-        .select(
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_row"),
-            F.col("value").cast("binary").alias("line"),
-        )
-    )
+    copy = job_dir(spark, "batch_files", fresh=True)
+    spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").cast("binary").alias("line"),
+    ).write.parquet(copy)
+    raw = spark.read.schema("_path string, file_name string, _block long, _row long, line binary").parquet(copy)
     splits = raw.groupBy("_path", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
     )

@@ -3,6 +3,8 @@ built here."""
 
 from __future__ import annotations
 
+import itertools
+import threading
 from collections import Counter
 
 import fixed_width_reference as ref
@@ -33,6 +35,8 @@ def test_slices_and_stages(spark, folder):
     kept = [(f, n, tuple(x.strip(" \t\r\n") for x in v)) for f, n, v in ref.sliced(folder)]
     kept = [r for r in kept if any(x != "" for x in r[2])]
     assert_same_rows(_rows(jobs.drop_blank_records(spark, folder)), kept)
+    nulls = [(f, n, tuple(None if x in ref.TOKENS else x for x in v)) for f, n, v in kept]
+    assert_same_rows(_rows(jobs.null_tokens(spark, folder)), nulls)
     assert_same_rows(_rows(jobs.strip_fields(spark, folder)), [(f, n, tuple(v)) for f, n, v in ref.parsed(folder)])
 
 
@@ -135,6 +139,33 @@ def test_raw_files_many_splits(spark, scratch):
     assert list(rec.fields) == ["00000", "ñÃ±", None]
 
 
+def test_raw_files_while_the_cluster_changes(spark, scratch):
+    """Spark cuts files by the number of cores; here that number changes all the time."""
+    for k in range(3):
+        with open(f"{scratch}/f{k}.txt", "wb") as fh:
+            fh.write(b"\n".join(b"%d-%05d" % (k, i) for i in range(1, 20_001)))
+    stop = threading.Event()
+
+    def change():
+        cores = itertools.cycle([1, 16, 3, 40])
+        while not stop.wait(0.02):
+            spark.conf.set("spark.sql.leafNodeDefaultParallelism", str(next(cores)))
+
+    changing = threading.Thread(target=change)
+    spark.conf.set("spark.sql.files.openCostInBytes", "1000")
+    changing.start()
+    try:
+        for _ in range(3):
+            lines = read_batch_files(spark, scratch)
+            right = lines.where("cast(line as string) = concat(substring(file_name, 2, 1), '-', lpad(line_no, 5, '0'))")
+            assert lines.count() == right.count() == 60_000
+    finally:
+        stop.set()
+        changing.join()
+        for name in ("leafNodeDefaultParallelism", "files.openCostInBytes"):
+            spark.conf.unset(f"spark.sql.{name}")
+
+
 def test_raw_files_packed_in_one_partition(spark, scratch):
     # Made-up small files: several land in one scan partition.
     expected = {}
