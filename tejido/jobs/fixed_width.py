@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tejido.plans import fixed_width as W
-from tejido.plans import transactions
+from tejido.plans import intake, transactions
 from tejido.sinks.csv import read_csv, write_csv
-from tejido.sources.batch_lines import read_batch_files, read_batch_lines, read_layout
+from tejido.sinks.files import write_files
+from tejido.sources.batch_lines import list_files, read_batch_files, read_batch_lines, read_layout
 from tejido.sources.tables import read_table
-from tejido.storage import ensure_checkpoint_dir, job_dir
+from tejido.storage import ensure_checkpoint_dir, job_dir, measured
 
 log = logging.getLogger(__name__)
 
@@ -149,3 +150,25 @@ def typed_transactions(spark: SparkSession, tables_dir: str, out_dir: str | None
     transactions.rejected_values(typed, leaves).write.parquet(f"{out}/rejected")
     log.info("typed records written to %s", out)
     return typed.drop("fields")
+
+
+def batch_file_intake(spark: SparkSession, tables_dir: str, out_dir: str | None = None, files: str | None = None) -> DataFrame:
+    """Take in delivered batch files: the parsed records of the good ones go to
+    ``<out>/records``, the names of the others to ``<out>/set_aside`` with the reason.
+
+    Deliveries are read from ``files``, or from the ``batch_files`` table, whose files are
+    first written out as they were sent. A file that was sent before under another name is
+    set aside, whatever the order of arrival.
+    """
+    leaves = W.collect_leaves(read_layout(spark, tables_dir))
+    out = out_dir or job_dir(spark, "batch_file_intake", fresh=True)
+    if files is None:
+        files = job_dir(spark, "deliveries", fresh=True)
+        write_files(read_table(spark, tables_dir, "batch_files"), files)
+    lines = read_batch_files(spark, files)
+    checked = measured(intake.check_deliveries(lines, list_files(spark, files), leaves), "checked_deliveries")
+    intake.set_aside(checked).write.mode("overwrite").parquet(f"{out}/set_aside")
+    records = W.strip_fields(intake.accepted_lines(lines, checked), leaves)
+    records.write.mode("overwrite").parquet(f"{out}/records")
+    log.info("records written to %s/records, files set aside in %s/set_aside", out, out)
+    return spark.read.schema(records.schema).parquet(f"{out}/records")

@@ -113,7 +113,7 @@ def collect_leaves(layout: DataFrame) -> list[Leaf]:
     ]
 
 
-def _without_final_cr(raw: Column) -> Column:
+def without_final_cr(raw: Column) -> Column:
     """Bytes of a line with one final CR byte removed."""
     return F.when(F.substring(raw, -1, 1) == F.lit(bytearray(b"\r")), raw.substr(F.lit(1), F.length(raw) - 1)).otherwise(
         raw
@@ -134,7 +134,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.join(bounds, "file_name")
         .where((F.col("line_no") > F.col("_first")) & (F.col("line_no") < F.col("_last")))
-        .select("file_name", "line_no", _without_final_cr(F.col("line")).alias("raw"))
+        .select("file_name", "line_no", without_final_cr(F.col("line")).alias("raw"))
     )
 
 

@@ -11,6 +11,8 @@ give the same ``(file_name, line_no, line)`` rows:
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -72,3 +74,15 @@ def read_batch_files(spark: SparkSession, path: str) -> DataFrame:
         (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_no"),
         "line",
     )
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, length`` of the files at ``path``. Their content is not read.
+
+    A scan skips empty files, so the names come from the listing that Spark's driver
+    holds for it.
+    """
+    found = spark.read.format("binaryFile").load(path)
+    names = [(unquote(urlsplit(f).path.rsplit("/", 1)[-1]),) for f in found.inputFiles()]
+    sizes = found.select(F.col("_metadata.file_name").alias("file_name"), "length")
+    return spark.createDataFrame(names, "file_name string").join(sizes, "file_name", "left").select("file_name", F.coalesce("length", F.lit(0)).alias("length"))
