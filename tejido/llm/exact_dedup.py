@@ -75,10 +75,10 @@ def compare_hits(docs: DataFrame, groups: DataFrame, state: str, digest: Callabl
     ``digest, checksum, keep_id, n``. Equal digests of different texts give a row each."""
     spark = docs.sparkSession
     run = f"{state}/hits"
-    groups.where("n > 1").select(F.xxhash64("digest").alias("hit")).write.mode("overwrite").parquet(run)
+    groups.where("n > 1").select(F.col("digest").alias("hit")).write.mode("overwrite").parquet(run)
     hits = spark.read.parquet(run)
     texts = docs.select("doc_id", _text().alias("text"))
-    suspects = texts.join(hits, F.xxhash64(digest(F.col("text"))) == F.col("hit"), "left_semi")
+    suspects = texts.join(hits, digest(F.col("text")) == F.col("hit"), "left_semi")
     equal = suspects.groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("n"))
     return equal.select(digest(F.col("text")).alias("digest"), sha256(F.col("text")).alias("checksum"), "keep_id", "n")
 

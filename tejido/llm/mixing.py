@@ -19,6 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tejido.llm.rows import with_row_ids
 from tejido.llm.words import free_name
 from tejido.operators.ordering import global_positions
 from tejido.storage import ensure_checkpoint_dir
@@ -32,6 +33,8 @@ LIMIT = 2
 #: Parts of a word that sums count in.
 UNIT = 1000.0
 MAX_STEPS = 60
+#: Pieces in which the documents of one source and size are counted.
+PARTS = 256
 
 
 def word_count(text: Column) -> Column:
@@ -115,15 +118,16 @@ def _cell_copies(cells: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def mix_copies(docs: DataFrame, text: str = "text", source: str = "source") -> DataFrame:
-    """Per row of ``docs``: ``row_id``, ``doc_id``, ``source``, ``size`` (words),
-    ``source_size``, ``target`` and ``copies`` (0 to ``LIMIT``).
+    """Per row of ``docs``, which have a ``row_id``: that, ``doc_id``, ``source``, ``size``
+    (words), ``source_size``, ``target`` and ``copies`` (0 to ``LIMIT``).
 
-    ``row_id`` is the row's ``monotonically_increasing_id``. Null texts have no words and
-    are not taken; a null source is a source of its own; repeated rows count one by one.
+    Texts without words, null ones too, add nothing to a mix and are not taken. A null
+    source is a source of its own; repeated rows count one by one. Which documents of one
+    source and size are taken depends on their ids, not on how Spark splits them.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(
-        F.monotonically_increasing_id().alias("row_id"), F.spark_partition_id().alias("part"),
+        "row_id", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part"),
         F.col("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
     ).checkpoint()
     pieces = rows.groupBy("source", "size", "part").agg(F.count("*").alias("piece")).checkpoint()
@@ -136,24 +140,24 @@ def mix_copies(docs: DataFrame, text: str = "text", source: str = "source") -> D
     earlier = Window.partitionBy("source", "size").orderBy("part")
     same = F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z"))
     spans = pieces.withColumn("before", F.sum("piece").over(earlier) - F.col("piece")).join(copies, same).select("s", "z", F.col("part").alias("p"), "before", "n", "copies", "target", "source_size")
-    place = F.col("before") + F.row_number().over(Window.partitionBy("source", "size", "part").orderBy("row_id"))
+    place = F.col("before") + F.row_number().over(Window.partitionBy("source", "size", "part").orderBy("doc_id", "row_id"))
     share = lambda k: F.floor(k * F.col("copies") / F.col("n"))
     return (
         rows.join(spans, same & (F.col("part") == F.col("p")))
         .withColumn("place", place)
-        .select("row_id", "doc_id", "source", "size", "source_size", "target", (share(F.col("place")) - share(F.col("place") - 1)).alias("copies"))
+        .select("row_id", "doc_id", "source", "size", "source_size", "target", F.when(F.col("size") > 0, share(F.col("place")) - share(F.col("place") - 1)).otherwise(0).alias("copies"))
     )
 
 
 def mix_plan(docs: DataFrame) -> DataFrame:
     """Words that the mix takes of each document."""
-    return mix_copies(docs).select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+    return mix_copies(with_row_ids(docs.select("doc_id", "text", "source"))).select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with each document as often as the mix takes it. ``docs`` is read twice and
-    must give the same rows in the same partitions, as a table on disk does."""
+    """``docs`` with each document as often as the mix takes it."""
     row, copies = free_name(docs.columns, "row_id"), free_name(docs.columns, "copies")
-    taken = mix_copies(docs).where("copies > 0").select(F.col("row_id").alias(row), F.col("copies").alias(copies))
-    rows = docs.withColumn(row, F.monotonically_increasing_id()).join(taken, row)
+    numbered = with_row_ids(docs, row)
+    taken = mix_copies(numbered.select(F.col(row).alias("row_id"), "doc_id", "text", "source")).where("copies > 0")
+    rows = numbered.join(taken.select(F.col("row_id").alias(row), F.col("copies").alias(copies)), row)
     return rows.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns)

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tejido.llm.rows import with_row_ids
 from tejido.llm.words import chunks, distinct_shingles, free_name, mix, split_words, whole_groups, with_text_columns
 from tejido.operators.graph import connected_components
 from tejido.storage import job_dir
@@ -196,7 +197,7 @@ def _labels(docs: DataFrame, reps: DataFrame, tables: _Tables, text: str) -> Dat
     weighed = clusters.join(clusters.groupBy("component").agg(load.alias("load")), "component").select(F.col("component").alias("cell"), F.col("vertex").alias("row_id"), "load")
     large = weighed.where("load > 1")
     cells = tables.keep("cells", weighed.where("load <= 1").select("cell", "row_id").unionByName(_meetings(large, F.ceil(2 * F.col("load")))))
-    texts = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(text).alias("text")).join(cells, "row_id").select("cell", "row_id", "text")
+    texts = docs.select("row_id", F.col(text).alias("text")).join(cells, "row_id").select("cell", "row_id", "text")
     confirmed = tables.keep("confirmed", texts.repartition("cell").sortWithinPartitions("cell").mapInArrow(_confirm, "u long, v long"))
     if large.isEmpty():
         return confirmed.select(F.col("u").alias("row_id"), F.col("v").alias("root"))
@@ -204,17 +205,14 @@ def _labels(docs: DataFrame, reps: DataFrame, tables: _Tables, text: str) -> Dat
 
 
 def near_duplicate_groups(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Per row of ``docs``: ``row_id`` (its ``monotonically_increasing_id``), ``doc_id``,
-    ``n_shingles``, ``component_id`` (the smallest ``doc_id`` of its group) and
+    """Per row of ``docs``, which have a ``row_id``: that, ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` of its group) and
     ``keep_row`` (the one row of the group to keep).
 
     A text of fewer than five words has one shingle, all its words. Null texts and texts
     without words are alone in their groups. Repeated rows are copies of each other.
-    ``docs`` is read several times and must give the same rows in the same partitions each
-    time, as a table on disk does.
     """
     tables = _Tables(docs)
-    narrow = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", F.octet_length(text).alias("n_bytes"), F.col(text).alias("body"))
+    narrow = docs.select("row_id", "doc_id", F.octet_length(text).alias("n_bytes"), F.col(text).alias("body"))
     signed = tables.keep("signed", with_text_columns(narrow, "body", _sign, SIGNED, ["row_id", "doc_id", "n_bytes"]))
     first = F.min(F.struct(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), "row_id", "n_bytes")).alias("first")
     classes = tables.keep("classes", signed.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(first, F.first("signature").alias("signature")))
@@ -230,13 +228,14 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The group of each document, and whether it is the one its group is known by."""
-    groups = near_duplicate_groups(docs)
+    groups = near_duplicate_groups(with_row_ids(docs.select("doc_id", "text")))
     return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of near duplicates: that of the smallest ``doc_id``."""
     row = free_name(docs.columns, "row_id")
-    groups = near_duplicate_groups(docs)
+    numbered = with_row_ids(docs, row)
+    groups = near_duplicate_groups(numbered.select(F.col(row).alias("row_id"), "doc_id", "text"))
     dropped = _Tables(docs).keep("dropped", groups.where("row_id != keep_row").select(F.col("row_id").alias(row)))
-    return docs.withColumn(row, F.monotonically_increasing_id()).join(dropped, row, "left_anti").select(*docs.columns)
+    return numbered.join(dropped, row, "left_anti").select(*docs.columns)

@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tejido.llm.rows import with_row_ids
 from tejido.storage import ensure_checkpoint_dir
 
 #: Most code points between a weak part and the part that completes it.
@@ -63,9 +64,9 @@ def _matches(number: int, kind: Kind) -> F.Column:
 
 
 def find_parts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """All matches that count: ``row_id`` (the row's ``monotonically_increasing_id``),
-    ``kind`` (place in ``KINDS``), ``start`` and ``end`` in code points."""
-    scanned = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(text).alias("text"))
+    """All matches that count in rows with a ``row_id``: that, ``kind`` (place in
+    ``KINDS``), ``start`` and ``end`` in code points."""
+    scanned = docs.select("row_id", F.col(text).alias("text"))
     by_kind = scanned.select("row_id", F.explode(F.filter(F.array(*(_matches(i, k) for i, k in enumerate(KINDS))), F.isnotnull)).alias("m"))
     each = by_kind.select("row_id", "m.kind", F.posexplode("m.found").alias("i", "f"))
     so_far = Window.partitionBy("row_id", "kind").orderBy("i")
@@ -93,18 +94,16 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the number of matches of each strong kind,
     ``base_sha256`` (digest of their spans) and ``spans``, every reported part as
     ``kind:start:end`` in order. Null and empty texts have none.
-
-    ``docs`` is read twice and must give the same rows in the same partitions, as a table
-    on disk does.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    docs = with_row_ids(docs.select("doc_id", "text"))
     parts = link_parts(find_parts(docs).checkpoint())
     name = F.array(*(F.lit(k.name) for k in KINDS))
     count = lambda i: F.count(F.when(F.col("kind") == i, 1))
     ordered = F.array_sort(F.collect_list(F.struct("start", "kind", "end")))
     found = parts.groupBy("row_id").agg(*(count(i).alias(f"n_{k}") for i, k in enumerate(STRONG)), ordered.alias("parts"))
     written = lambda parts: F.array_join(F.transform(parts, lambda p: F.concat_ws(":", F.get(name, p["kind"]), p["start"], p["end"])), ",")
-    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row_id")).join(found, "row_id", "left")
+    rows = docs.select("doc_id", "row_id").join(found, "row_id", "left")
     base = F.filter("parts", lambda p: p["kind"] < len(STRONG))
     return rows.select(
         "doc_id",

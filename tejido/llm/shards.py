@@ -1,8 +1,8 @@
 """Cutting a corpus into contiguous shards of near equal size.
 
-The documents stay where they are. A first pass adds up the bytes of each partition; the
-sums before a partition tell every row its place on the line of all bytes, which is cut
-at equal distances. A document belongs to the shard that holds its middle byte, so shard
+The documents are not shuffled. A first pass adds up the bytes within each partition; the
+totals of the partitions before it tell every row its place on the line of all bytes, which
+is cut at equal distances. A document belongs to the shard that holds its middle byte, so shard
 sizes differ from the target by at most one document.
 """
 
@@ -12,11 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tejido.llm.words import free_name
+from tejido.storage import job_dir, measured
 
 SHARDS = 24
 #: Bytes a document takes besides its text.
@@ -32,40 +33,41 @@ def assign_shards(docs: DataFrame, size: str, shards: int = SHARDS) -> DataFrame
     """``docs`` with the columns ``shard`` (0 to ``shards`` - 1) and ``slot`` (0, 1, ... in
     each shard), which replace columns of these names.
 
-    ``size`` names a column of positive integers. ``docs`` is read three times and must
-    give the same rows in the same partitions each time, as a table on disk does.
-    Repeated rows are placed one by one. A shard stays empty where one document is larger
-    than a whole shard's share.
+    ``size`` names a column of positive integers. The rows are read once and written to the
+    shared folder with their places in their partitions; how Spark splits them later does
+    not matter. Repeated rows are placed one by one, so equal texts may lie in different
+    shards. A shard stays empty where one document is larger than a whole shard's share.
     """
-    docs = docs.drop("shard", "slot")
-    part = free_name(docs.columns, "part")
+    spark, docs = docs.sparkSession, docs.drop("shard", "slot")
+    part, end, row = (free_name(docs.columns, n) for n in ("part", "end", "row"))
     placed = docs.withColumn(part, F.spark_partition_id())
-    sums = {r[part]: (r["bytes"], r["rows"]) for r in placed.groupBy(part).agg(F.sum(size).alias("bytes"), F.count("*").alias("rows")).collect()}
-    total = sum(b for b, _ in sums.values())
-    before, bytes_so_far, rows_so_far = {}, 0, 0
-    for p in sorted(sums):
-        before[p] = (bytes_so_far, rows_so_far)
-        bytes_so_far, rows_so_far = bytes_so_far + sums[p][0], rows_so_far + sums[p][1]
-    target = max(total / shards, 1.0)
-    schema = T.StructType([*docs.schema.fields, T.StructField("shard", T.IntegerType()), T.StructField("slot", T.LongType())])
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done = None
+    schema = T.StructType([*placed.schema.fields, T.StructField(end, T.LongType()), T.StructField(row, T.LongType())])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        so_far, rows = 0, 0
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            done = done or before[batch.column(batch.num_columns - 1)[0].as_py()]
-            sizes = batch.column(batch.schema.get_field_index(size)).to_numpy(zero_copy_only=False).astype(np.int64)
-            end = done[0] + np.cumsum(sizes)
-            shard = np.minimum((end - sizes / 2) / target, shards - 1).astype(np.int32)
-            row = done[1] + np.arange(len(sizes))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(shard), pa.array(row)], names=schema.names)
-            done = (int(end[-1]), done[1] + len(sizes))
-
-    numbered = placed.mapInArrow(place, schema)
+            if batch.num_rows:
+                sizes = batch.column(batch.schema.get_field_index(size)).to_numpy(zero_copy_only=False).astype(np.int64)
+                ends = so_far + np.cumsum(sizes)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ends), pa.array(rows + np.arange(len(sizes)))], names=schema.names)
+                so_far, rows = int(ends[-1]), rows + len(sizes)
+
+    path = job_dir(spark, "shards", fresh=True)
+    placed.mapInArrow(add_up, schema).write.parquet(path)
+    placed = spark.read.schema(schema).parquet(path)
+    # One row per partition.
+    sums = placed.groupBy(part).agg(F.max(end).alias("bytes"), F.count("*").alias("rows"))
+    earlier = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda c: F.coalesce(F.sum(c).over(earlier), F.lit(0))
+    total = sums.agg(F.sum("bytes")).first()[0] or 0
+    starts = measured(sums.select(part, before("bytes").alias("shard"), before("rows").alias("slot")), "shard_starts")
+    middle = F.col("shard") + F.col(end) - F.col(size) / 2
+    numbered = placed.join(F.broadcast(starts), part).withColumns({
+        "shard": F.least(F.floor(middle / max(total / shards, 1.0)), F.lit(shards - 1)).cast("int"), "slot": F.col("slot") + F.col(row),
+    })
     first = {r["shard"]: r["first"] for r in numbered.groupBy("shard").agg(F.min("slot").alias("first")).collect()}
     starts = F.array(*(F.lit(first.get(s, 0)).cast("long") for s in range(shards)))
-    return numbered.withColumn("slot", F.col("slot") - F.get(starts, F.col("shard")))
+    return numbered.withColumn("slot", F.col("slot") - F.get(starts, F.col("shard"))).select(*docs.columns, "shard", "slot")
 
 
 def shard_plan(docs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import pytest
 
 from tejido.llm import near_dedup
+from tejido.llm.rows import with_row_ids
 
 
 def _shingles(text):
@@ -98,5 +99,5 @@ def test_clusters_of_long_texts_are_compared_in_blocks(spark, documents, monkeyp
     docs = spark.read.parquet(scratch + "/docs")
     rows = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_dedup.near_duplicates(docs).collect()}
     assert [rows[i] for i in range(len(texts))] == _expected(texts)
-    sizes = docs.selectExpr("monotonically_increasing_id() as row_id", "octet_length(text) as n").join(tables["cells"], "row_id")
+    sizes = with_row_ids(docs).selectExpr("row_id", "octet_length(text) as n").join(tables["cells"], "row_id")
     assert sizes.groupBy("cell").sum("n").agg({"sum(n)": "max"}).first()[0] < 20_000
