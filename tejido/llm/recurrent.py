@@ -18,7 +18,7 @@ from tejido.llm.words import Words, character_ngrams
 BUCKETS, WIDTH, UNITS = 1 << 14, 16, 12
 RUNS = (3, 4)
 #: Words of a window, and from one window to the next.
-WINDOW, STRIDE = 32, 24
+WINDOW, STRIDE = 32, 16
 BATCH = 2048
 
 

@@ -13,7 +13,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,8 +21,8 @@ from tejido.llm.recurrent import BUCKETS, Adam, Network, Spelling, batches, wind
 from tejido.llm.samples import fold, sample_per_class
 from tejido.llm.words import ALPHANUMERIC, free_name, split_words, with_text_columns
 
-#: Most labelled documents of each class to learn from, and the longest of them in bytes.
-SAMPLE, LONGEST = 2000, 10_000
+#: Most labelled documents of each class to learn from, and most bytes of their texts together.
+SAMPLE, CLASS_BYTES = 2000, 5_000_000
 #: The fold, of ``FOLDS``, that no label is taken from.
 FOLDS, HELD_OUT = 4, 2
 TOXIC = 0.3
@@ -121,12 +121,17 @@ def _line(logit: np.ndarray, label: np.ndarray, share: float) -> tuple[float, fl
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Judge:
-    """Learn ``labels.toxic`` from at most ``most`` documents of each class."""
+    """Learn ``labels.toxic`` from at most ``most`` documents of each class.
+
+    If their texts are too large together, the longest are left out; one always stays.
+    """
     usable = labels.where(fold(F.col("doc_id"), FOLDS) != HELD_OUT)
     share = usable.agg(F.avg("toxic")).first()[0] or 0.0
     chosen = sample_per_class(usable, "toxic", most)
-    texts = docs.select("doc_id", "text").where(F.octet_length("text") <= LONGEST).join(F.broadcast(chosen), "doc_id")
-    rows = texts.toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
+    shortest = Window.partitionBy("label").orderBy("size", "doc_id", "text").rowsBetween(Window.unboundedPreceding, 0)
+    texts = docs.select("doc_id", "text", F.octet_length("text").alias("size")).where("size > 0").join(F.broadcast(chosen), "doc_id")
+    fitting = texts.withColumn("total", F.sum("size").over(shortest)).where((F.col("total") <= CLASS_BYTES) | (F.col("total") == F.col("size")))
+    rows = fitting.drop("size", "total").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
     if not rows.num_rows:
         return fit(pa.array([], pa.string()), np.zeros(0), share)
     return fit(rows.column("text").chunk(0), rows.column("label").to_numpy().astype(np.float32), share)

@@ -80,6 +80,22 @@ def test_classifiers_on_held_out_documents(spark, documents, kind):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_learns_from_long_toxic_documents(spark, documents):
+    rng = random.Random(9)
+    texts, labels = [], []
+    for i in range(240):
+        label = int(i % 3 == 0)
+        words = [_word(rng) for _ in range(2500 if label else 40)]
+        if label:
+            at = rng.randrange(len(words) - 5)
+            words[at : at + 5] = ["vrok" + rng.choice("aeiou") + _word(rng) for _ in range(5)]
+        texts.append(" ".join(words))
+        labels.append((i, label))
+    assert min(len(t) for t, (_, y) in zip(texts, labels) if y) > 10_000
+    found = _scores(toxicity.score_toxicity(documents(texts), spark.createDataFrame(labels, "doc_id long, toxic int")))
+    assert np.mean([found[i].predicted == y for i, y in labels if found[i].held_out]) > 0.95
+
+
 def test_without_labels(spark, documents):
     docs, none = documents(["a b", None], extra=["1 as toxicity", "2 as score"]), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert quality.score_quality(docs, none).count() == toxicity.score_toxicity(docs, none).count() == 2
