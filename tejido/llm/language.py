@@ -8,20 +8,21 @@ characters if any is known, else of four, and so on.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tejido.llm.samples import fold, sample_per_class
-from tejido.llm.words import Words, character_ngrams, split_words, with_text_columns
+from tejido.llm.words import Words, character_ngrams, chunks, split_words, with_text_columns, word_texts
 
-#: Documents per language to learn from, and entries kept per language and length of run.
-SAMPLE, ENTRIES = 1500, 20_000
+#: Documents per language to learn from.
+SAMPLE = 1500
 #: The fold, of ``FOLDS``, that no language is learnt from.
 FOLDS, HELD_OUT = 5, 0
 LONGEST = 5
@@ -35,83 +36,118 @@ def _words(column: pa.Array) -> Words:
     return split_words(pc.utf8_lower(column), _LETTERS)
 
 
-def _count(column: pa.Array) -> list[pa.Array]:
-    """Per text: runs of each length (0: whole words), their codes and counts."""
-    words = _words(column)
-    rows, lengths, codes = [words.row], [np.zeros(len(words.row), np.int64)], [words.code]
-    for n in range(1, LONGEST + 1):
-        owner, code = character_ngrams(words, np.arange(len(words.row)), n)
-        rows.append(words.row[owner])
-        lengths.append(np.full(len(code), n))
-        codes.append(code)
-    row, length, code = (np.concatenate(x) for x in (rows, lengths, codes))
-    order = np.lexsort((code, length, row))
-    row, length, code = row[order], length[order], code[order]
-    new = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (length[1:] != length[:-1]) | (code[1:] != code[:-1])]) if len(row) else order
-    times = np.diff(np.append(new, len(row)))
-    cuts = pa.array(np.searchsorted(row[new], np.arange(len(column) + 1)).astype(np.int32))
-    return [pa.ListArray.from_arrays(cuts, pa.array(a)) for a in (length[new].astype(np.int32), code[new].view(np.int64), times)]
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``lang, word, times`` of the words of each run of texts."""
+    for part in chunks(batches, "text"):
+        words, lang = _words(part.column(1)), part.column(0).dictionary_encode()
+        of = lang.indices.to_numpy()[words.row]
+        order = np.lexsort((words.code, of))
+        first = _firsts(of[order], words.code[order])
+        kept = order[first]
+        yield pa.RecordBatch.from_arrays([lang.dictionary.take(pa.array(of[kept])), word_texts(words, kept), pa.array(np.diff(np.append(first, len(order))))], names=["lang", "word", "times"])
+
+
+def _firsts(*keys: np.ndarray) -> np.ndarray:
+    """Where sorted rows differ from the row before."""
+    return np.flatnonzero(np.r_[True, np.any([k[1:] != k[:-1] for k in keys], axis=0)]) if len(keys[0]) else np.zeros(0, np.int64)
+
+
+def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``lang, length, code, times`` of distinct words (length 0) and of their character runs."""
+    for batch in batches:
+        words, lang = split_words(batch.column(1), _LETTERS, lower=False), batch.column(0).dictionary_encode()
+        of, times = lang.indices.to_numpy(), batch.column(2).to_numpy()
+        for length in range(LONGEST + 1):
+            owner, code = character_ngrams(words, np.arange(len(words.row)), length) if length else (np.arange(len(words.row)), words.code)
+            row = words.row[owner]
+            order = np.lexsort((code, of[row]))
+            row, code = row[order], code[order]
+            first = _firsts(of[row], code)
+            if len(first):
+                columns = [lang.dictionary.take(pa.array(of[row[first]])), pa.array(np.full(len(first), length, np.int32)), pa.array(code[first].view(np.int64)), pa.array(np.add.reduceat(times[row], first))]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "length", "code", "times"])
+
+
+@dataclass
+class Level:
+    """Known runs of one length: sorted codes, and for each the languages that have it with
+    what it adds there to the log frequency of an unknown run."""
+
+    code: np.ndarray
+    start: np.ndarray
+    lang: np.ndarray
+    gain: np.ndarray
+    unknown: np.ndarray
+
+    @classmethod
+    def of(cls, code: np.ndarray, lang: np.ndarray, times: np.ndarray, languages: int) -> Level:
+        order = np.lexsort((lang, code))
+        code, lang, times = code[order], lang[order], times[order]
+        first = _firsts(code)
+        total = np.bincount(lang, times, languages) + 0.1 * (len(first) + 1)
+        return cls(code[first], np.append(first, len(code)), lang.astype(np.int32), np.log(times / 0.1 + 1).astype(np.float32), np.log(0.1 / total))
+
+    def find(self, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each code is known, and its place."""
+        if not len(self.code):
+            return np.zeros(len(code), bool), np.zeros(len(code), np.int64)
+        place = np.minimum(np.searchsorted(self.code, code), len(self.code) - 1)
+        return self.code[place] == code, place
+
+    def speak(self, place: np.ndarray, owner: np.ndarray, owners: int) -> np.ndarray:
+        """Mean log frequency, per language, of the known runs of each owner."""
+        number = self.start[place + 1] - self.start[place]
+        entry = np.arange(number.sum()) + np.repeat(self.start[place] - np.cumsum(number) + number, number)
+        languages = len(self.unknown)
+        total = np.bincount(np.repeat(owner, number) * languages + self.lang[entry], self.gain[entry], owners * languages)
+        return self.unknown + total.reshape(owners, languages) / np.maximum(np.bincount(owner, minlength=owners), 1)[:, None]
 
 
 @dataclass
 class Model:
-    """Per length of run: sorted codes and their log frequency in each language."""
+    """What each length of run says about the languages; length 0 stands for whole words."""
 
     languages: list[str]
-    codes: list[np.ndarray]
-    weights: list[np.ndarray]
-
-    def speak(self, level: int, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each code is known, and its row of weights."""
-        table = self.codes[level]
-        if not len(table):
-            return np.zeros(len(code), bool), np.zeros(len(code), np.int64)
-        place = np.minimum(np.searchsorted(table, code), len(table) - 1)
-        return table[place] == code, place
+    levels: list[Level]
 
     def score(self, column: pa.Array) -> np.ndarray:
         """Mean log frequency of each text's words in each language."""
         words, n = _words(column), len(self.languages)
         _, first, kind = np.unique(words.code, return_index=True, return_inverse=True)
         said = np.zeros((len(first), n))
-        known, place = self.speak(0, words.code[first])
-        said[known] = self.weights[0][place[known]]
+        known, place = self.levels[0].find(words.code[first])
+        said[known] = self.levels[0].speak(place[known], np.arange(known.sum()), int(known.sum()))
         open_ = np.flatnonzero(~known)
         for length in range(LONGEST, 0, -1):
             if not len(open_):
                 break
             owner, code = character_ngrams(words, first[open_], length)
-            known, place = self.speak(length, code)
-            times = np.bincount(owner[known], minlength=len(open_))
-            for k in range(n):
-                total = np.bincount(owner[known], self.weights[length][place[known], k], minlength=len(open_))
-                said[open_, k] = total / np.maximum(times, 1)
-            open_ = open_[times == 0]
+            known, place = self.levels[length].find(code)
+            said[open_] = self.levels[length].speak(place[known], owner[known], len(open_))
+            open_ = open_[np.bincount(owner[known], minlength=len(open_)) == 0]
         count = np.maximum(words.per_row(), 1)
         return np.column_stack([np.bincount(words.row, said[kind, k], minlength=words.rows) / count for k in range(n)])
 
 
-def train(docs: DataFrame, most: int = SAMPLE, entries: int = ENTRIES) -> Model:
-    """Learn from ``text`` and ``lang`` of at most ``most`` documents per language."""
+def train(docs: DataFrame, most: int = SAMPLE) -> Model:
+    """Learn from ``text`` and ``lang`` of at most ``most`` documents per language.
+
+    Words are counted first and their character runs once per distinct word. The driver
+    gets one entry per language and distinct word or run of the sample.
+    """
     usable = docs.where(fold(F.col("doc_id"), FOLDS) != HELD_OUT)
     chosen = sample_per_class(usable, "lang", most).select("doc_id")
-    texts = usable.select("doc_id", "text", "lang").where("lang is not null").join(F.broadcast(chosen), "doc_id").select("lang", "text")
-    fields = [T.StructField("length", T.ArrayType(T.IntegerType())), T.StructField("code", T.ArrayType(T.LongType())), T.StructField("times", T.ArrayType(T.LongType()))]
-    counted = with_text_columns(texts, "text", _count, fields, ["lang"]).select("lang", F.explode(F.arrays_zip("length", "code", "times")).alias("e"))
-    sums = counted.groupBy("lang", "e.length", "e.code").agg(F.sum("e.times").alias("times"))
-    best = Window.partitionBy("lang", "length").orderBy(F.desc("times"), "code")
-    top = sums.withColumn("place", F.row_number().over(best)).where(F.col("place") <= entries).drop("place").toArrow()
-    lang, length, code, times = (top.column(c).to_numpy() for c in ("lang", "length", "code", "times"))
-    languages = sorted(set(lang.tolist()))
-    codes, weights = [], []
-    for level in range(LONGEST + 1):
-        here = length == level
-        table, place = np.unique(code[here].view(np.uint64), return_inverse=True)
-        n = np.zeros((len(table), len(languages)))
-        n[place, np.searchsorted(languages, lang[here])] = times[here]
-        codes.append(table)
-        weights.append(np.log((n + 0.1) / (n.sum(0) + 0.1 * (len(table) + 1))))
-    return Model(languages, codes, weights)
+    texts = usable.select("doc_id", "text", "lang").where("lang is not null").join(F.broadcast(chosen), "doc_id").select("lang", F.coalesce("text", F.lit("")).alias("text"))
+    words = texts.mapInArrow(_count_words, "lang string, word string, times long").groupBy("lang", "word").agg(F.sum("times").alias("times"))
+    runs = words.mapInArrow(_count_runs, "lang string, length int, code long, times long").groupBy("lang", "length", "code").agg(F.sum("times").alias("times")).toArrow()
+    lang = runs.column("lang").combine_chunks().dictionary_encode()
+    lang = lang.chunk(0) if isinstance(lang, pa.ChunkedArray) else lang
+    names = lang.dictionary.to_pylist()
+    languages = sorted(names)
+    of = np.array([languages.index(name) for name in names], np.int64)[lang.indices.to_numpy()] if names else np.zeros(0, np.int64)
+    length, code, times = (runs.column(c).to_numpy() for c in ("length", "code", "times"))
+    here = [length == n for n in range(LONGEST + 1)]
+    return Model(languages, [Level.of(code[h].view(np.uint64), of[h], times[h], len(languages)) for h in here])
 
 
 def identify_languages(docs: DataFrame) -> DataFrame:
