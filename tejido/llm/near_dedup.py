@@ -5,8 +5,9 @@
 2. A signature holds the minima of 96 hash functions over the set. It is read in 16
    orders, each starting at another value. Documents whose signatures begin with the same
    four values in one of them lie in one region of that order.
-3. Within a region, pairs whose signatures agree often enough become candidates, and
-   chains of candidates become clusters.
+3. Each region is sorted by signature. Neighbours, which have the longest common prefixes,
+   are compared first, and farther ones as long as they are not in one group yet. Pairs whose
+   signatures agree often enough become candidates, and chains of candidates clusters.
 4. The texts of each cluster meet once, and their full shingle sets decide which links hold.
 
 Two documents as similar as the threshold miss each other in all orders with a
@@ -84,23 +85,32 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chain up rows of a region whose signatures agree: links u-v."""
+    """Chain up rows of a region whose signatures agree: links u-v.
+
+    Rows come sorted by signature, so those with the longest common prefix are neighbours
+    and are compared first. Farther ones are only compared while they are in different
+    groups, and a region that is one group is left.
+    """
     for table in whole_groups(batches, "cell"):
         cell, row = table.column("cell").to_numpy(), table.column("row_id").to_numpy()
         values = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(-1, VALUES)
-        links, apart, left = [], 1, np.arange(len(cell))
+        first = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
+        region = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(cell))))
+        root, apart, left = np.arange(len(cell)), 1, np.arange(len(cell))
         while True:
             left = left[left + apart < len(cell)]
-            left = left[cell[left] == cell[left + apart]]
+            left = left[region[left] == region[left + apart]]
             if not len(left):
                 break
-            close = left[(values[left] == values[left + apart]).mean(axis=1) >= LIKELY]
-            links.append(np.stack([close, close + apart]))
+            open_ = left[root[left] != root[left + apart]]
+            close = open_[(values[open_] == values[open_ + apart]).mean(axis=1) >= LIKELY]
+            if len(close):
+                root = _roots(len(cell), root[close], root[close + apart])[root]
+                several = np.maximum.reduceat(root, first) != np.minimum.reduceat(root, first)
+                left = left[several[region[left]]]
             apart += 1
-        if links:
-            a, b = np.concatenate(links, axis=1)
-            root = _roots(len(cell), a, b)
-            linked = np.flatnonzero(root != np.arange(len(cell)))
+        linked = np.flatnonzero(root != np.arange(len(cell)))
+        if len(linked):
             yield pa.RecordBatch.from_arrays([pa.array(row[linked]), pa.array(row[root[linked]])], names=["u", "v"])
 
 
@@ -170,27 +180,29 @@ class _Tables:
 def _meetings(rows: DataFrame, parts: Column) -> DataFrame:
     """``cell, row_id`` with every cell of ``rows`` cut into ``parts`` blocks (two or more):
     each two blocks become a cell, so every two rows still meet."""
-    blocks = rows.select("cell", "row_id", parts.cast("int").alias("parts")).withColumn("own", F.pmod(F.xxhash64("row_id"), "parts"))
+    others = [c for c in rows.columns if c in ("row_id", "order")]
+    blocks = rows.select("cell", *others, parts.cast("int").alias("parts")).withColumn("own", F.pmod(F.xxhash64("row_id"), "parts"))
     met = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("own != other")
-    return met.select(F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "row_id")
+    return met.select(F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), *others)
 
 
 def _regions(reps: DataFrame, tables: _Tables) -> DataFrame:
-    """``cell, row_id``: the regions, of all orders, that hold two classes or more."""
+    """``cell, row_id, order``: the regions, of all orders, that hold two classes or more."""
     twice = F.concat("signature", "signature")
     order = F.col("order")
     start = F.substring(twice, order * (2 * VALUES // ORDERS) + 1, F.lit(2 * DEPTH))
-    rows = reps.select("row_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("order")).select("row_id", F.xxhash64(order, start).alias("cell"))
+    rows = reps.select("row_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("order")).select("row_id", "order", F.xxhash64(order, start).alias("cell"))
     sizes = rows.groupBy("cell").agg(F.count("*").alias("rows")).where("rows > 1")
     shared = tables.keep("shared", rows.join(sizes, "cell"))
-    fits = shared.where(F.col("rows") <= CELL_ROWS).select("cell", "row_id")
+    fits = shared.where(F.col("rows") <= CELL_ROWS).select("cell", "row_id", "order")
     return fits.unionByName(_meetings(shared.where(F.col("rows") > CELL_ROWS), F.ceil(2 * F.col("rows") / CELL_ROWS)))
 
 
 def _labels(docs: DataFrame, reps: DataFrame, tables: _Tables, text: str) -> DataFrame:
     """``row_id, root`` for every class that is linked to another."""
-    signed = _regions(reps, tables).join(reps.select("row_id", "signature"), "row_id")
-    links = tables.keep("candidates", signed.repartition("cell").sortWithinPartitions("cell").mapInArrow(_candidates, "u long, v long").distinct())
+    turned = F.substring(F.concat("signature", "signature"), F.col("order") * (2 * VALUES // ORDERS) + 1, F.lit(2 * VALUES))
+    signed = _regions(reps, tables).join(reps.select("row_id", "signature"), "row_id").select("cell", "row_id", turned.alias("signature"))
+    links = tables.keep("candidates", signed.repartition("cell").sortWithinPartitions("cell", "signature").mapInArrow(_candidates, "u long, v long").distinct())
     ends = links.select(F.explode(F.array("u", "v")).alias("vertex")).distinct()
     clusters = tables.keep("clusters", connected_components(ends, links).join(reps.select(F.col("row_id").alias("vertex"), "n_bytes"), "vertex"))
     load = F.greatest(F.count("*") / CELL_ROWS, F.sum("n_bytes") / CELL_BYTES)
