@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tejido.llm.rows import with_row_ids
 from tejido.llm.samples import fold
 from tejido.llm.words import chunks, mix, split_words, whole_groups, with_text_columns
 from tejido.storage import job_dir
@@ -171,7 +172,7 @@ SCORED = [
     T.StructField("n_tokens", T.LongType()), T.StructField("known", T.LongType()), T.StructField("base", T.DoubleType()),
     T.StructField("score", T.DoubleType()), T.StructField("rare", T.ArrayType(T.LongType())), T.StructField("times", T.ArrayType(T.IntegerType())),
     T.StructField("pair", T.ArrayType(T.LongType())), T.StructField("second", T.ArrayType(T.LongType())),
-    T.StructField("alone", T.ArrayType(T.DoubleType())), T.StructField("often", T.ArrayType(T.IntegerType())),
+    T.StructField("alone", T.ArrayType(T.DoubleType())), T.StructField("together", T.ArrayType(T.DoubleType())), T.StructField("often", T.ArrayType(T.IntegerType())),
 ]
 
 
@@ -199,9 +200,11 @@ class Model:
 
     def read(self, column: pa.Array, learnt: bool) -> list[pa.Array]:
         """``SCORED`` for every text. Rare words come as codes and counts, and count as unknown
-        in ``base`` and ``score``. Pairs that are rare, or end in a rare word, come as codes
-        and counts with that word or the magnitude of a frequent one; ``score`` lacks them. If the filter has all pairs seen twice, others of a ``learnt``
-        text were seen once."""
+        in ``base`` and ``score``. ``score`` also lacks the pairs that end in a rare word or
+        that the filter does not know. They come with what is known of them: the pair's code
+        or its magnitude, the rare word's code or a frequent one's magnitude, and how often
+        the text has them. If the filter has all pairs seen twice, others of a ``learnt`` text
+        were seen once."""
         row, code = tokens(column)
         n = len(column)
         kinds, kind = np.unique(code, return_inverse=True)
@@ -224,8 +227,10 @@ class Model:
         words, word_cuts, times = _per_row(row[rare], kind[rare], len(kinds), n)
         probes, pair_cuts, often = _per_row(row[open_], which[open_], len(pair), n)
         second = word[probes]
-        lists = [(word_cuts, pa.array(kinds[words].view(np.int64))), (word_cuts, times), (pair_cuts, pa.array(pair[probes].view(np.int64)))]
-        lists += [(pair_cuts, pa.array(kinds[second].view(np.int64), mask=frequent[second])), (pair_cuts, pa.array(alone[second])), (pair_cuts, often)]
+        settled = np.broadcast_to(inside, len(pair))[probes]
+        lists = [(word_cuts, pa.array(kinds[words].view(np.int64))), (word_cuts, times), (pair_cuts, pa.array(pair[probes].view(np.int64), mask=settled))]
+        lists += [(pair_cuts, pa.array(kinds[second].view(np.int64), mask=frequent[second])), (pair_cuts, pa.array(alone[second], mask=~frequent[second]))]
+        lists += [(pair_cuts, pa.array(together[probes].astype(np.float64), mask=~settled)), (pair_cuts, often)]
         return [
             pa.array(size), pa.array(np.bincount(row[~rare], minlength=n)), pa.array(base), pa.array(np.bincount(row, apart[kind] + gain[which], n)),
             *(pa.ListArray.from_arrays(*x) for x in lists),
@@ -267,7 +272,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     learnt = docs.where(fold(F.col("doc_id"), FOLDS) != HELD_OUT)
     model, words, both = train(learnt, folder)
     shared = spark.sparkContext.broadcast(model)
-    numbered = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "text")
+    numbered = with_row_ids(docs.select("doc_id", "text"))
     held_out = fold(F.col("doc_id"), FOLDS) == HELD_OUT
 
     def read(some: DataFrame, learnt: bool) -> DataFrame:
@@ -282,14 +287,19 @@ def score_texts(docs: DataFrame) -> DataFrame:
     lift = F.col("times") * (F.log10((size + SMOOTHING) / (size + PRIOR)) - float(np.log10(SMOOTHING / PRIOR)))
     uncommon = words.where(F.col("n") < model.total * WORD_SHARE)
     found = rare.join(uncommon, "code").select("row_id", F.col("times").alias("more"), gain.alias("gain"), lift.alias("lift"))
-    probes = scored.select("row_id", F.explode(F.arrays_zip("pair", "second", "alone", "often")).alias("p")).select("row_id", F.col("p.pair").alias("code"), "p.second", "p.alone", "p.often")
-    after_common = probes.where("second is null").join(both, "code").select("row_id", "n", "alone", "often")
-    ends = uncommon.select(F.col("code").alias("second"), magnitude(F.col("n")).alias("alone"))
-    after_rare = probes.where("second is not null").drop("alone").join(both, "code").join(ends, "second").select("row_id", "n", "alone", "often")
-    lift = F.col("often") * F.log10(1 + size * model.norm / (PRIOR * (F.col("alone") + SMOOTHING)))
-    linked = after_common.unionByName(after_rare).select("row_id", F.lit(0).alias("more"), F.lit(0.0).alias("gain"), lift.alias("lift"))
+    probes = scored.select("row_id", F.explode(F.arrays_zip("pair", "second", "alone", "together", "often")).alias("p")).select("row_id", F.col("p.pair").alias("code"), "p.second", "p.alone", "p.together", "p.often")
+    # Pairs that the filter lacks occur in texts that nothing was learnt from, or in a corpus with more pairs than it takes.
+    infrequent = both.where(F.col("n") < model.least_pair).select("code", size.alias("together"))
+    open_ = probes.where("together is null").drop("together")
+    after_common = open_.where("second is null").join(infrequent, "code").select("row_id", "alone", "together", "often")
+    of_rare = probes.where("together is not null and second is not null").select("row_id", "second", "together", "often")
+    of_rare = of_rare.unionByName(open_.where("second is not null").join(infrequent, "code").select("row_id", "second", "together", "often"))
+    ends = uncommon.select(F.col("code").alias("second"), size.alias("alone"))
+    after_any = after_common.unionByName(of_rare.join(ends, "second").select("row_id", "alone", "together", "often"))
+    lift = F.col("often") * F.log10(1 + F.col("together") * model.norm / (PRIOR * (F.col("alone") + SMOOTHING)))
+    linked = after_any.select("row_id", F.lit(0).alias("more"), F.lit(0.0).alias("gain"), lift.alias("lift"))
     found = found.unionByName(linked).groupBy("row_id").agg(*(F.sum(c).alias(c) for c in ("more", "gain", "lift")))
-    return scored.drop("rare", "times", "pair", "second", "alone", "often").join(found, "row_id", "left").select(
+    return scored.drop("rare", "times", "pair", "second", "alone", "together", "often").join(found, "row_id", "left").select(
         "doc_id", held_out.alias("held_out"), "n_tokens",
         (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("gain", F.lit(0.0))).alias("base_score"),
