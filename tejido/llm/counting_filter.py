@@ -24,20 +24,23 @@ FILTER = pa.schema([("segment", pa.int64()), ("runs", pa.binary()), ("remainders
 
 @dataclass
 class Layout:
-    """How keys are cut: 2**``segment_bits`` filters, and ``quotient_bytes`` leading bytes
-    of a key that are implied by its place."""
+    """How keys are cut: 2**``segment_bits`` filters, each with ``runs`` quotients."""
 
     size: int
     segment_bits: int
 
     @property
-    def quotient_bytes(self) -> int:
-        return max(2, -(-(self.segment_bits + 8) // 8))
+    def quotient_bits(self) -> int:
+        return max(16, self.segment_bits)
 
     @property
     def runs(self) -> int:
-        """Quotients of one filter."""
-        return 1 << (8 * self.quotient_bytes - self.segment_bits)
+        return 1 << (self.quotient_bits - self.segment_bits)
+
+    @property
+    def kept_bytes(self) -> int:
+        """Bytes that hold the bits of a key after its quotient."""
+        return -(-(64 - self.quotient_bits) // 8)
 
 
 def _mask(rest: np.ndarray) -> np.ndarray:
@@ -88,10 +91,10 @@ class Counts:
 
     def filters(self, layout: Layout) -> pa.RecordBatch:
         """One row per segment that has entries."""
-        quotient = self.key >> np.uint64(64 - 8 * layout.quotient_bytes)
+        quotient = self.key >> np.uint64(64 - layout.quotient_bits)
         segment = (quotient // np.uint64(layout.runs)).astype(np.int64)
         first = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
-        low = np.ascontiguousarray(self.key).view(np.uint8).reshape(-1, 8)[:, : 8 - layout.quotient_bytes]
+        low = np.ascontiguousarray(self.key).view(np.uint8).reshape(-1, 8)[:, : layout.kept_bytes]
         remainders = np.concatenate([low, np.ascontiguousarray(self.rest).view(np.uint8).reshape(len(low), -1)], axis=1)
         small = np.minimum(self.count, _LARGE).astype(np.uint8)
         rows = []
@@ -106,11 +109,11 @@ class Counts:
         """The entries of one stored filter."""
         runs = np.frombuffer(row["runs"], np.uint32)
         quotient = np.repeat(np.arange(layout.runs, dtype=np.uint64), runs) + np.uint64(row["segment"] * layout.runs)
-        kept = 8 - layout.quotient_bytes
+        kept, low_bits = layout.kept_bytes, np.uint64(64 - layout.quotient_bits)
         stored = np.frombuffer(row["remainders"], np.uint8).reshape(len(quotient), kept + 8 * (layout.size - 1))
         low = np.zeros((len(quotient), 8), np.uint8)
         low[:, :kept] = stored[:, :kept]
-        key = low.view(np.uint64)[:, 0] | (quotient << np.uint64(8 * kept))
+        key = (low.view(np.uint64)[:, 0] & ((np.uint64(1) << low_bits) - np.uint64(1))) | (quotient << low_bits)
         rest = np.ascontiguousarray(stored[:, kept:]).view(np.uint64).reshape(len(key), layout.size - 1)
         count = np.frombuffer(row["counts"], np.uint8).astype(np.int64)
         count[count == _LARGE] = np.frombuffer(row["large"], np.int64)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tejido.llm.counting_filter import FILTER, Counts, Layout
-from tejido.llm.words import LOWER, Words, chunks, mix, split_words, word_codes
+from tejido.llm.words import LOWER, Words, chunks, mix, split_words, word_codes, word_texts
 from tejido.storage import job_dir
 
 LEAST = 10
@@ -36,7 +36,7 @@ _WORD = ~_ENDS
 _WORD[[0x20, 0x09]] = False
 
 #: Entries a task holds before it sends its filters on, and words counted per merged filter.
-HELD, PER_SEGMENT = 2_000_000, 500_000
+HELD, PER_SEGMENT = 500_000, 500_000
 #: Bits of the filter of frequent pairs: per pair, and at most.
 BITS_PER_PAIR, MOST_BITS = 16, 1 << 27
 _SLICE = 1 << 16
@@ -64,13 +64,6 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarray
             yield words, piece, lang.indices.to_numpy()[words.row], lang.dictionary.to_pylist()
 
 
-def _word_texts(words: Words, which: np.ndarray) -> pa.Array:
-    start, length = words.start[which], (words.end - words.start)[which]
-    offsets = np.r_[0, np.cumsum(length)]
-    place = np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], length)
-    return pa.StringArray.from_buffers(len(which), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(words.data[place]))
-
-
 def _count_words(draw: int, bits: int) -> Callable:
     """Words with their ids and counts. Words are told apart by two codes, 128 bits, here."""
 
@@ -82,7 +75,7 @@ def _count_words(draw: int, bits: int) -> Callable:
             first = np.flatnonzero(np.r_[True, np.any([k[1:] != k[:-1] for k in keys], axis=0)])
             kept = order[first]
             ids = (code[kept] >> np.uint64(64 - bits)).view(np.int64)
-            columns = [pa.array(np.array(langs, object)[lang[kept]], pa.string()), pa.array(ids), _word_texts(words, kept), pa.array(np.diff(np.r_[first, len(order)]))]
+            columns = [pa.array(np.array(langs, object)[lang[kept]], pa.string()), pa.array(ids), word_texts(words, kept), pa.array(np.diff(np.r_[first, len(order)]))]
             yield pa.RecordBatch.from_arrays(columns, names=["lang", "id", "word", "n"])
 
     return run
@@ -229,7 +222,7 @@ def mine_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     vocabulary, draw = _vocabulary(read, folder, id_bits)
     totals = vocabulary.groupBy("lang").agg(F.sum("n").alias("n"))
     number = vocabulary.agg(F.sum("n")).first()[0] or 0
-    segments = min(max(math.ceil(math.log2(max(number, 1) / PER_SEGMENT)), 3), 24)
+    segments = min(max(math.ceil(math.log2(max(number, 1) / PER_SEGMENT)), 3), 20)
     pairs = _frequent(read, f"{folder}/pairs", Layout(2, segments), least, draw, id_bits)
     members = docs.sparkSession.sparkContext.broadcast(Members.of(pairs.select("code"), pairs.count()))
     triples = _frequent(read, f"{folder}/triples", Layout(3, segments), least, draw, id_bits, members)

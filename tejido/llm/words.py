@@ -116,6 +116,14 @@ def word_codes(data: np.ndarray, inside: np.ndarray, start: np.ndarray, end: np.
     return mix(out)
 
 
+def word_texts(words: Words, which: np.ndarray) -> pa.Array:
+    """The given words as strings."""
+    start, length = words.start[which], (words.end - words.start)[which]
+    offsets = np.r_[0, np.cumsum(length)]
+    place = np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], length)
+    return pa.StringArray.from_buffers(len(which), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(words.data[place]))
+
+
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and code of every run of ``size`` words; a row with fewer words, but not
     none, has one run of all its words."""

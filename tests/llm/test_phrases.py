@@ -55,7 +55,7 @@ def test_phrases_equal_plain_counts(spark, top, id_bits):
     assert mine_phrases(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("size, segment_bits", [(2, 3), (3, 9)])
+@pytest.mark.parametrize("size, segment_bits", [(2, 3), (3, 9), (2, 19)])
 def test_filters_give_back_what_went_in(size, segment_bits):
     rng = np.random.default_rng(1)
     ids = rng.integers(0, 1 << 63, (50, size), dtype=np.uint64)[rng.integers(0, 50, 5000)]
