@@ -12,12 +12,9 @@ from tejido.plans.reference import reference_names, reference_sql
 
 JOBS = {
     "assign_row_ids": jobs.assign_row_ids,
-    "city_month_activity": jobs.city_month_activity,
     "city_month_revenue": jobs.city_month_revenue,
-    "city_revenue_share": jobs.city_revenue_share,
     "customer_first_last_purchase": jobs.customer_first_last_purchase,
     "customer_monthly_running_spend": jobs.customer_monthly_running_spend,
-    "derived_aggregate": jobs.derived_aggregate,
     "duplicate_sale_entries": jobs.duplicate_sale_entries,
     "group_by_expression": jobs.group_by_expression,
     "group_count_sum": jobs.group_count_sum,

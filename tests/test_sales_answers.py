@@ -46,7 +46,8 @@ def test_top_products_and_pairs(shop):
     clientes, productos, ventas = shop
     assert [r.nombre_producto for r in S.top_products(productos, ventas).collect()] == ["Pan", "Té", "Sal"]
     best = S.top_customer_product(*shop).collect()
-    assert len(best) == 1 and {"Ana", "Pan", 20.0} <= set(best[0]) or {"Eva", "Sal", 20.0} <= set(best[0])
+    # Eva spent as much on Sal; the customer with the smaller id comes first.
+    assert len(best) == 1 and {"Ana", "Pan", 20.0} <= set(best[0])
 
 
 def test_nothing_bought_or_sold(shop):
