@@ -5,14 +5,21 @@
 2. A signature holds the minima of 96 hash functions over the set. It is read in 16
    orders, each starting at another value. Documents whose signatures begin with the same
    four values in one of them lie in one region of that order.
-3. Each region is sorted by signature. Neighbours, which have the longest common prefixes,
-   are compared first, and farther ones as long as they are not in one group yet. Pairs whose
-   signatures agree often enough become candidates, and chains of candidates clusters.
+3. Each region is sorted by signature, so that documents with the longest common prefixes
+   are neighbours. Pairs whose signatures agree often enough become candidates, and chains
+   of candidates clusters. How deep the search goes depends on the region. A sparse one is
+   compared down to the four common values. In a crowded one each document first meets its
+   nearest neighbours only, whose common prefixes are as long as the region is dense; after
+   that, only documents that are still in different clusters meet.
 4. The texts of each cluster meet once, and their full shingle sets decide which links hold.
+   A cluster too large for one task is treated like a crowded region: neighbours first,
+   then what they left apart.
 
 Two documents as similar as the threshold miss each other in all orders with a
-probability below 1 in 100,000. A region or cluster too large for one task is cut into
-blocks, and every two blocks meet in a task, so that no pair is left out.
+probability below 1 in 100,000. No pair is left out because its region or cluster is
+large. A large group of near copies costs work in proportion to its size; only many
+documents that share their first four values and yet are no near copies of each other
+cost the square of their number.
 """
 
 from __future__ import annotations
@@ -21,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +47,8 @@ DEPTH = 4
 #: Most different texts, and most bytes of text, that one region or cluster gives a task.
 CELL_ROWS = 4000
 CELL_BYTES = 32 << 20
+#: Neighbours on each side that a row of a crowded region meets first.
+NEAREST = 16
 #: Share of equal signature values that makes a candidate; over five standard errors below the threshold.
 LIKELY = 0.65
 
@@ -84,12 +93,13 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _candidates(batches: Iterator[pa.RecordBatch], reach: int | None = None) -> Iterator[pa.RecordBatch]:
     """Chain up rows of a region whose signatures agree: links u-v.
 
     Rows come sorted by signature, so those with the longest common prefix are neighbours
     and are compared first. Farther ones are only compared while they are in different
-    groups, and a region that is one group is left.
+    groups, and a region that is one group is left. With ``reach``, only rows at most so far
+    apart are compared.
     """
     for table in whole_groups(batches, "cell"):
         cell, row = table.column("cell").to_numpy(), table.column("row_id").to_numpy()
@@ -97,7 +107,7 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
         region = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(cell))))
         root, apart, left = np.arange(len(cell)), 1, np.arange(len(cell))
-        while True:
+        while reach is None or apart <= reach:
             left = left[left + apart < len(cell)]
             left = left[region[left] == region[left + apart]]
             if not len(left):
@@ -177,42 +187,112 @@ class _Tables:
         return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
 
 
-def _meetings(rows: DataFrame, parts: Column) -> DataFrame:
-    """``cell, row_id`` with every cell of ``rows`` cut into ``parts`` blocks (two or more):
-    each two blocks become a cell, so every two rows still meet."""
-    others = [c for c in rows.columns if c in ("row_id", "order")]
-    blocks = rows.select("cell", *others, parts.cast("int").alias("parts")).withColumn("own", F.pmod(F.xxhash64("row_id"), "parts"))
-    met = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("own != other")
-    return met.select(F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), *others)
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each run of sorted rows that fills a task a cell of its own, named by its first row."""
+    cell, start, filled = None, 0, 0.0
+    for batch in batches:
+        cells, rows, loads = (batch.column(name).to_numpy() for name in ("cell", "row_id", "load"))
+        if not len(rows):
+            continue
+        total = filled + np.cumsum(loads)
+        new = np.r_[cells[0] != cell, cells[1:] != cells[:-1]] | (np.floor(total) != np.floor(np.r_[filled, total[:-1]]))
+        name = np.r_[start, rows[new]][np.cumsum(new)]
+        cell, start, filled = cells[-1], name[-1], total[-1] % 1
+        yield pa.RecordBatch.from_arrays([pa.array(name), batch.column("order"), batch.column("row_id")], names=["start", "order", "row_id"])
+
+
+def _neighbours(rows: DataFrame, reps: DataFrame) -> DataFrame:
+    """``cell, row_id, order``: every cell of ``rows`` (``cell, row_id, order, load``) sorted
+    by signature, in its order, and cut into runs that a task can hold."""
+    by = ["cell", "signature", "row_id"]
+    placed = _signed(rows, reps).repartitionByRange(*by).sortWithinPartitions(*by)
+    runs = placed.select("cell", "order", "row_id", "load").mapInArrow(_cut, "start long, order int, row_id long")
+    return runs.select(F.xxhash64("order", "start").alias("cell"), "row_id", "order")
+
+
+def _meetings(rows: DataFrame, tables: _Tables, name: str) -> DataFrame:
+    """Cells in which every two rows of a cell of ``rows`` meet, unless they have the same ``root``.
+
+    ``rows`` has ``cell, row_id, order, load, root``; ``load`` is the share of a task that the
+    row fills. A group of one root that fills half a task gets blocks of its own, and all other
+    rows of the cell share blocks. Blocks meet in pairs, but not two of the same group.
+    """
+    groups = tables.keep(f"{name}_groups", rows.groupBy("cell", "root").agg(F.sum("load").alias("filled")).withColumn("large", F.col("filled") > 0.5))
+    rest = groups.where("not large").groupBy("cell").agg(F.sum("filled").alias("rest"))
+    large = groups.where("large").select("cell", "root", "filled")
+    sided = rows.join(large, ["cell", "root"], "left").join(rest, "cell", "left").withColumn("side", F.when(F.col("filled").isNotNull(), F.col("root")))
+    block = F.pmod(F.xxhash64("row_id"), F.ceil(2 * F.coalesce("filled", "rest")))
+    blocks = tables.keep(f"{name}_blocks", sided.select("cell", "row_id", "order", "side", F.xxhash64(F.col("side").isNull(), F.coalesce("side", F.lit(0)), block).alias("block")))
+    one = blocks.select("cell", "side", "block").distinct()
+    two = one.select("cell", F.col("side").alias("other_side"), F.col("block").alias("other"))
+    apart = (F.col("block") < F.col("other")) & ~F.coalesce(F.col("side") == F.col("other_side"), F.lit(False))
+    alone = (F.col("block") == F.col("other")) & F.col("side").isNull()
+    pairs = one.join(two, "cell").where(apart | alone).select("cell", F.xxhash64("cell", "block", "other").alias("met"), F.explode(F.array_distinct(F.array("block", "other"))).alias("block"))
+    return blocks.join(pairs, ["cell", "block"]).select(F.col("met").alias("cell"), "row_id", "order")
 
 
 def _regions(reps: DataFrame, tables: _Tables) -> DataFrame:
-    """``cell, row_id, order``: the regions, of all orders, that hold two classes or more."""
+    """``cell, row_id, order, load, filled``: the regions, of all orders, that hold two classes or
+    more, and how many tasks each of them fills."""
     twice = F.concat("signature", "signature")
     order = F.col("order")
     start = F.substring(twice, order * (2 * VALUES // ORDERS) + 1, F.lit(2 * DEPTH))
     rows = reps.select("row_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("order")).select("row_id", "order", F.xxhash64(order, start).alias("cell"))
-    sizes = rows.groupBy("cell").agg(F.count("*").alias("rows")).where("rows > 1")
-    shared = tables.keep("shared", rows.join(sizes, "cell"))
-    fits = shared.where(F.col("rows") <= CELL_ROWS).select("cell", "row_id", "order")
-    return fits.unionByName(_meetings(shared.where(F.col("rows") > CELL_ROWS), F.ceil(2 * F.col("rows") / CELL_ROWS)))
+    sizes = rows.groupBy("cell").agg((F.count("*") / CELL_ROWS).alias("filled"), F.count("*").alias("rows")).where("rows > 1").drop("rows")
+    return tables.keep("shared", rows.join(sizes, "cell").withColumn("load", F.lit(1 / CELL_ROWS)))
+
+
+def _signed(rows: DataFrame, reps: DataFrame) -> DataFrame:
+    """``rows`` with the signature of each, read in the row's ``order``."""
+    turned = F.substring(F.concat("signature", "signature"), F.col("order") * (2 * VALUES // ORDERS) + 1, F.lit(2 * VALUES))
+    return rows.join(reps.select("row_id", "signature"), "row_id").withColumn("signature", turned)
+
+
+def _with_roots(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """``rows`` with ``root``, the same for all rows that ``links`` connect."""
+    ends = links.select(F.explode(F.array("u", "v")).alias("vertex")).distinct()
+    roots = connected_components(ends, links).select(F.col("vertex").alias("row_id"), F.col("component").alias("root"))
+    return rows.join(roots, "row_id", "left").withColumn("root", F.coalesce("root", "row_id"))
+
+
+def _candidate_links(reps: DataFrame, tables: _Tables) -> DataFrame:
+    """Links u-v that chain up all classes with similar signatures."""
+
+    def compare(cells: DataFrame, reach: int | None = None) -> DataFrame:
+        signed = _signed(cells, reps).select("cell", "row_id", "signature")
+        return signed.repartition("cell").sortWithinPartitions("cell", "signature").mapInArrow(lambda rows: _candidates(rows, reach), "u long, v long")
+
+    regions = _regions(reps, tables)
+    links = compare(regions.where("filled <= 1").select("cell", "row_id", "order"))
+    crowded = regions.where("filled > 1").drop("filled")
+    if crowded.isEmpty():
+        return tables.keep("candidates", links.distinct())
+    near = tables.keep("near_candidates", links.unionByName(compare(_neighbours(crowded, reps), NEAREST)).distinct())
+    far = compare(_meetings(_with_roots(crowded, near), tables, "regions"))
+    return tables.keep("candidates", near.unionByName(far).distinct())
 
 
 def _labels(docs: DataFrame, reps: DataFrame, tables: _Tables, text: str) -> DataFrame:
     """``row_id, root`` for every class that is linked to another."""
-    turned = F.substring(F.concat("signature", "signature"), F.col("order") * (2 * VALUES // ORDERS) + 1, F.lit(2 * VALUES))
-    signed = _regions(reps, tables).join(reps.select("row_id", "signature"), "row_id").select("cell", "row_id", turned.alias("signature"))
-    links = tables.keep("candidates", signed.repartition("cell").sortWithinPartitions("cell", "signature").mapInArrow(_candidates, "u long, v long").distinct())
+
+    def confirm(name: str, cells: DataFrame) -> DataFrame:
+        texts = docs.select("row_id", F.col(text).alias("text")).join(cells, "row_id").select("cell", "row_id", "text")
+        return tables.keep(name, texts.repartition("cell").sortWithinPartitions("cell").mapInArrow(_confirm, "u long, v long"))
+
+    links = _candidate_links(reps, tables)
     ends = links.select(F.explode(F.array("u", "v")).alias("vertex")).distinct()
-    clusters = tables.keep("clusters", connected_components(ends, links).join(reps.select(F.col("row_id").alias("vertex"), "n_bytes"), "vertex"))
-    load = F.greatest(F.count("*") / CELL_ROWS, F.sum("n_bytes") / CELL_BYTES)
-    weighed = clusters.join(clusters.groupBy("component").agg(load.alias("load")), "component").select(F.col("component").alias("cell"), F.col("vertex").alias("row_id"), "load")
-    large = weighed.where("load > 1")
-    cells = tables.keep("cells", weighed.where("load <= 1").select("cell", "row_id").unionByName(_meetings(large, F.ceil(2 * F.col("load")))))
-    texts = docs.select("row_id", F.col(text).alias("text")).join(cells, "row_id").select("cell", "row_id", "text")
-    confirmed = tables.keep("confirmed", texts.repartition("cell").sortWithinPartitions("cell").mapInArrow(_confirm, "u long, v long"))
+    load = F.greatest(F.lit(1 / CELL_ROWS), F.col("n_bytes") / CELL_BYTES)
+    clusters = tables.keep("clusters", connected_components(ends, links).select(F.col("component").alias("cell"), F.col("vertex").alias("row_id")).join(reps.select("row_id", load.alias("load")), "row_id"))
+    weighed = clusters.join(clusters.groupBy("cell").agg(F.sum("load").alias("filled")), "cell")
+    confirmed = confirm("confirmed", weighed.where("filled <= 1").select("cell", "row_id"))
+    large = weighed.where("filled > 1").drop("filled")
     if large.isEmpty():
         return confirmed.select(F.col("u").alias("row_id"), F.col("v").alias("root"))
+    # Runs of two orders overlap, which joins what the ends of the runs of one order cut.
+    twice = large.withColumn("order", F.explode(F.array(F.lit(0), F.lit(ORDERS // 2)))).withColumn("cell", F.xxhash64("order", "cell"))
+    near = confirm("near_confirmed", tables.keep("runs", _neighbours(twice, reps)))
+    apart = _meetings(_with_roots(large.withColumn("order", F.lit(0)), near), tables, "clusters")
+    confirmed = confirmed.unionByName(near).unionByName(confirm("far_confirmed", tables.keep("cells", apart)))
     return connected_components(ends, confirmed).select(F.col("vertex").alias("row_id"), F.col("component").alias("root"))
 
 

@@ -78,18 +78,45 @@ def test_copies_are_found_across_partitions_of_any_size(spark, documents):
     assert found == {i: {2: 0, 3: 1}.get(i, i) for i in range(602)}
 
 
-def test_pairs_of_a_crowded_region_all_meet(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "CELL_ROWS", 12)
-    rng = random.Random(3)
-    rows = [(i, bytes(8) + rng.randbytes(2 * near_dedup.VALUES - 8)) for i in range(50)]
-    reps = spark.createDataFrame(rows, "row_id long, signature binary")
+def _met(spark, rows):
+    """Cells of the given (row_id, root) rows of one crowded cell, and the pairs that meet in them."""
+    docs = spark.createDataFrame([(1, i, 0, 1 / 12, root) for i, root in rows], "cell long, row_id long, order int, load double, root long")
     cells = {}
-    for r in near_dedup._regions(reps, near_dedup._Tables(reps)).collect():
+    for r in near_dedup._meetings(docs, near_dedup._Tables(docs), "test").collect():
         cells.setdefault(r.cell, set()).add(r.row_id)
-    assert {(a, b) for c in cells.values() for a in c for b in c if a < b} == {(a, b) for b in range(50) for a in range(b)}
+    return cells, {(a, b) for c in cells.values() for a in c for b in c if a < b}
+
+
+def test_pairs_of_a_crowded_region_all_meet(spark):
+    cells, pairs = _met(spark, [(i, i) for i in range(50)])
+    assert pairs == {(a, b) for b in range(50) for a in range(b)}
     assert max(map(len, cells.values())) < 24
 
 
+def test_rows_of_one_large_group_do_not_meet_again(spark):
+    group = {i: 0 if i < 600 else 600 if i < 620 else i for i in range(630)}
+    cells, pairs = _met(spark, group.items())
+    assert pairs >= {(a, b) for b in range(630) for a in range(b) if group[a] != group[b]}
+    # The group has 100 blocks and the other rows 6; if all blocks met, there would be 66,000 rows.
+    assert sum(map(len, cells.values())) < 600 * 6 + 30 * 106
+    assert _met(spark, [(i, 0) for i in range(100)]) == ({}, set())
+
+
+def test_neighbours_fill_tasks_in_signature_order(spark):
+    rng = random.Random(3)
+    signatures = {i: bytes(8) + rng.randbytes(2 * near_dedup.VALUES - 8) for i in range(100)}
+    reps = spark.createDataFrame(list(signatures.items()), "row_id long, signature binary")
+    rows = spark.createDataFrame([(i % 2, i, 0, 1 / 12) for i in range(100)], "cell long, row_id long, order int, load double")
+    runs = {}
+    for r in near_dedup._neighbours(rows, reps).collect():
+        runs.setdefault(r.cell, []).append(r.row_id)
+    assert sorted(i for run in runs.values() for i in run) == list(range(100))
+    assert max(map(len, runs.values())) <= 13
+    for run in runs.values():
+        between = [i for i in range(run[0] % 2, 100, 2) if min(signatures[j] for j in run) <= signatures[i] <= max(signatures[j] for j in run)]
+        assert sorted(run) == between
+
+
 def test_clusters_of_long_texts_are_compared_in_blocks(spark, documents, monkeypatch, scratch):
     monkeypatch.setattr(near_dedup, "CELL_BYTES", 10_000, raising=False)
     tables, keep = {}, near_dedup._Tables.keep
