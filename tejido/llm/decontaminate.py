@@ -115,9 +115,34 @@ def _runs(number: np.ndarray, row: np.ndarray, least: int) -> np.ndarray:
     return np.flatnonzero(known & (np.bincount(run)[run] >= least))
 
 
-def _occurrences(column: pa.Array, passages: Passages) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
-    """Words per text; per text with matches: first word, length and item of each
-    occurrence of a window, and the longest verbatim match."""
+def _ranges(start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the given ranges, and the range of each."""
+    which = np.repeat(np.arange(len(start)), length)
+    return np.arange(len(which)) + np.repeat(start - np.cumsum(length) + length, length), which
+
+
+def _longest(array: SuffixArray, passages: Passages, at: np.ndarray, group: np.ndarray, place: np.ndarray, placed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in the texts, and how long the match that begins there is.
+
+    The passages at ``at`` belong to groups of equal windows, and ``placed`` is the group that
+    occurs at each ``place``. Where the words before passage and place are equal too, a longer
+    match begins earlier, so such pairs are never formed.
+    """
+    none = len(passages.vocabulary) + 1
+    before = np.where(place > 0, array.words[place - 1], 0)
+    key = placed * (none + 1) + np.where(before == 0, none, before)
+    by_key = np.argsort(key, kind="stable")
+    key, place = key[by_key], place[by_key]
+    same = group * (none + 1) + np.where(at > 0, passages.words[at - 1], 0)
+    edges = [np.searchsorted(key, group * (none + 1)), np.searchsorted(key, same), np.searchsorted(key, same, "right"), np.searchsorted(key, (group + 1) * (none + 1))]
+    found, which = _ranges(np.r_[edges[0], edges[2]], np.r_[edges[1] - edges[0], edges[3] - edges[2]])
+    most = np.full(len(found), len(passages.words))
+    return place[found], array.common(passages.words, np.r_[at, at][which], place[found], most)
+
+
+def _occurrences(column: pa.Array, passages: Passages) -> tuple[np.ndarray, list[tuple]]:
+    """Words per text; per text with matches: first word and length of each occurrence of a
+    window, the items they come from, and the longest verbatim match."""
     found = split_words(column, ALPHANUMERIC)
     count = found.per_row()
     nothing = [()] * found.rows
@@ -136,19 +161,32 @@ def _occurrences(column: pa.Array, passages: Passages) -> tuple[np.ndarray, list
     array = SuffixArray(words, int(passages.length.max()))
     first = array.search(passages.words, passages.at, passages.length, after=False)
     last = array.search(passages.words, passages.at, passages.length, after=True)
-    times = last - first
-    which = np.repeat(np.arange(len(times)), times)
-    if not len(which):
+    seen = np.flatnonzero(last > first)
+    if not len(seen):
         return count, nothing
-    at = array.order[np.repeat(first, times) + np.arange(len(which)) - np.repeat(np.cumsum(times) - times, times)]
-    longest = array.common(passages.words, passages.at[which], at, np.full(len(at), len(passages.words)))
+    # Equal windows begin at the same suffix, and are looked at once.
+    _, one, group = np.unique(np.stack([first[seen], passages.length[seen]]), axis=1, return_index=True, return_inverse=True)
+    one, group = seen[one], group.ravel()
+    suffix, which = _ranges(first[one], (last - first)[one])
+    at = array.order[suffix]
     row = found.row[source[at]]
     word = source[at] - (np.cumsum(count) - count)[row]
-    by_row = np.argsort(row, kind="stable")
-    cuts = np.searchsorted(row[by_row], np.arange(found.rows + 1))
+
+    ends, reach = _longest(array, passages, passages.at[seen], group, at, which)
+    longest = np.zeros(found.rows, np.int64)
+    np.maximum.at(longest, found.row[source[ends]], reach)
+
+    owner, item = np.unique(np.stack([group, passages.item[seen]]), axis=1)
+    text, held = np.unique(np.stack([row, which]), axis=1)
+    start = np.searchsorted(owner, held)
+    named, pair = _ranges(start, np.searchsorted(owner, held, "right") - start)
+    text, item = np.unique(np.stack([text[pair], item[named]]), axis=1)
+
+    by_row, rows = np.argsort(row, kind="stable"), np.arange(found.rows + 1)
+    cuts, item_cuts = np.searchsorted(row[by_row], rows), np.searchsorted(text, rows)
     return count, [
-        (word[p], passages.length[which[p]], passages.item[which[p]], longest[p]) if (p := by_row[a:b]).size else ()
-        for a, b in zip(cuts[:-1], cuts[1:])
+        (word[p], passages.length[one[which[p]]], item[c:d], longest[i]) if (p := by_row[a:b]).size else ()
+        for i, (a, b, c, d) in enumerate(zip(cuts[:-1], cuts[1:], item_cuts[:-1], item_cuts[1:]))
     ]
 
 
@@ -169,7 +207,7 @@ def _finder(passages: Passages):
             if hit:
                 word, length, item, longest = hit
                 spans = _merged(np.stack([word, word + length], axis=1)).ravel().tolist()
-                out.append({"n_words": n, "hit_ranges": spans, "item_ids": sorted(set(passages.ids[np.unique(item)])), "longest": int(longest.max())})
+                out.append({"n_words": n, "hit_ranges": spans, "item_ids": sorted(set(passages.ids[item])), "longest": int(longest)})
             else:
                 out.append({"n_words": n, "hit_ranges": [], "item_ids": [], "longest": 0})
         return [pa.array(out, pa.struct([("n_words", pa.int64()), ("hit_ranges", pa.list_(pa.int32())), ("item_ids", pa.list_(pa.string())), ("longest", pa.int64())]))]

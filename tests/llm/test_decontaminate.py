@@ -5,6 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
+
+import pyarrow as pa
 
 from tejido.llm import decontaminate
 
@@ -81,3 +84,29 @@ def test_longest_match(spark, documents):
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
     row = decontaminate.contamination(documents(["x " + " ".join(item.split()[5:30]) + " y"]), benchmark).first()
     assert (row.longest_match, row.hit_ranges) == (25, [1, 26])
+
+
+def test_longest_match_equals_brute_force(spark, documents):
+    items, texts = _case()
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    for r in decontaminate.contamination(documents(texts), benchmark).collect():
+        words, best = _words(texts[r.doc_id]), 0
+        for _, item in items:
+            item = _words(item)
+            ending = [0] * (len(item) + 1)
+            for word in words:
+                ending = [0, *(ending[k] + 1 if item[k] == word else 0 for k in range(len(item)))]
+                longest = max(ending)
+                if longest >= min(13, len(item)):
+                    best = max(best, longest)
+        assert r.longest_match == best
+
+
+def test_repetitive_texts_take_time_in_proportion():
+    passages = decontaminate.Passages.of(["1"], ["0 " * 800], decontaminate.WINDOW)
+    text = pa.array(["0 " * 16_000])
+    decontaminate._occurrences(text, passages)
+    began = time.process_time()
+    _, [(word, _, item, longest)] = decontaminate._occurrences(text, passages)
+    assert time.process_time() - began < 5
+    assert (len(word), item.tolist(), longest) == (16_000 - 12, [0], 800)
