@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tejido.functions.text import safe_key_name
 from tejido.plans import catalog as C
 from tejido.plans import estimates as E
 from tejido.plans import network as N
-from tejido.plans import popularity
+from tejido.plans import popularity, tracks
 from tejido.sinks import csv as csv_sink
 from tejido.sources.search_pages import read_search_pages, scan_search_pages
 from tejido.sources.tables import table_path
@@ -196,3 +197,23 @@ def search_page_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def track_popularity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return popularity.track_popularity_history(_pages(spark, tables_dir))
+
+
+def track_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tracks.track_catalog(_pages(spark, tables_dir))
+
+
+def song_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tracks.song_versions(_pages(spark, tables_dir))
+
+
+def top_songs_changes(
+    spark: SparkSession, tables_dir: str, old: datetime | None = None, new: datetime | None = None
+) -> DataFrame:
+    """Changes in the top-song lists from ``old`` to ``new``: by default over the seven days
+    before the latest landing."""
+    pages = _pages(spark, tables_dir)
+    latest = pages.agg(F.unix_micros(F.max("fetched_at"))).first()[0]
+    week = 7 * 24 * 3600 * 1_000_000
+    at = lambda given, micros: F.lit(given) if given else F.timestamp_micros(F.lit(micros).cast("bigint"))
+    return tracks.top_songs_changes(pages, at(old, latest and latest - week), at(new, latest))

@@ -12,7 +12,7 @@ from tejido.plans import fixed_width as W
 from tejido.plans import intake, transactions
 from tejido.sinks.csv import read_csv, write_csv
 from tejido.sinks.files import write_files
-from tejido.sources.batch_lines import list_files, read_batch_files, read_batch_lines, read_layout
+from tejido.sources.batch_lines import list_files, read_batch_files, read_batch_lines, read_joined_lines, read_layout
 from tejido.sources.tables import read_table
 from tejido.storage import ensure_checkpoint_dir, job_dir, measured
 
@@ -152,23 +152,47 @@ def typed_transactions(spark: SparkSession, tables_dir: str, out_dir: str | None
     return typed.drop("fields")
 
 
-def batch_file_intake(spark: SparkSession, tables_dir: str, out_dir: str | None = None, files: str | None = None) -> DataFrame:
-    """Take in delivered batch files: the parsed records of the good ones go to
-    ``<out>/records``, the names of the others to ``<out>/set_aside`` with the reason.
+def _deliveries(spark: SparkSession, tables_dir: str, files: str | None) -> tuple[DataFrame, DataFrame, list[W.Leaf]]:
+    """Lines of the delivered files, the check of each file, and the layout's leaf fields.
 
     Deliveries are read from ``files``, or from the ``batch_files`` table, whose files are
-    first written out as they were sent. A file that was sent before under another name is
-    set aside, whatever the order of arrival.
+    first written out as they were sent.
     """
     leaves = W.collect_leaves(read_layout(spark, tables_dir))
-    out = out_dir or job_dir(spark, "batch_file_intake", fresh=True)
     if files is None:
         files = job_dir(spark, "deliveries", fresh=True)
         write_files(read_table(spark, tables_dir, "batch_files"), files)
     lines = read_batch_files(spark, files)
-    checked = measured(intake.check_deliveries(lines, list_files(spark, files), leaves), "checked_deliveries")
+    return lines, measured(intake.check_deliveries(lines, list_files(spark, files), leaves), "checked_deliveries"), leaves
+
+
+def batch_file_intake(spark: SparkSession, tables_dir: str, out_dir: str | None = None, files: str | None = None) -> DataFrame:
+    """Take in delivered batch files: the parsed records of the good ones go to
+    ``<out>/records``, the names of the others to ``<out>/set_aside`` with the reason.
+
+    Without ``files`` the deliveries are those of the ``batch_files`` table. A file that was
+    sent before under another name is set aside, whatever the order of arrival.
+    """
+    lines, checked, leaves = _deliveries(spark, tables_dir, files)
+    out = out_dir or job_dir(spark, "batch_file_intake", fresh=True)
     intake.set_aside(checked).write.mode("overwrite").parquet(f"{out}/set_aside")
     records = W.strip_fields(intake.accepted_lines(lines, checked), leaves)
     records.write.mode("overwrite").parquet(f"{out}/records")
     log.info("records written to %s/records, files set aside in %s/set_aside", out, out)
     return spark.read.schema(records.schema).parquet(f"{out}/records")
+
+
+def batch_file_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None, files: str | None = None) -> DataFrame:
+    """Merge the records of all good deliveries into one outgoing batch file with a trailer
+    that matches, and return its lines after the header as written.
+
+    The file lies in ``out_dir`` in parts that form it when joined in name order. An earlier
+    outgoing file there is replaced.
+    """
+    lines, checked, leaves = _deliveries(spark, tables_dir, files)
+    out = out_dir or job_dir(spark, "batch_file_merge", fresh=True)
+    merged = intake.outgoing_lines(intake.accepted_lines(lines, checked), leaves)
+    # The text writer passes bytes on as they are, whatever their encoding.
+    merged.select(F.col("line").cast("string")).write.mode("overwrite").option("lineSep", "\n").text(out)
+    log.info("outgoing batch file written to %s", out)
+    return read_joined_lines(spark, out).where("line_no > 1")

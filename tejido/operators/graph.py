@@ -21,34 +21,48 @@ from pyspark.sql import functions as F
 
 from tejido.storage import ensure_checkpoint_dir
 
+#: Most vertices whose smallest neighbour is sent to all tasks.
+HOT_VERTICES = 10_000
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
 
-def _canonical(edges: DataFrame) -> DataFrame:
-    return edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+def _with_smallest(edges: DataFrame, n_edges: int) -> DataFrame:
+    """``u, v, m``: each edge with the smallest ``v`` of its ``u``.
+
+    A vertex with more than one in ``HOT_VERTICES`` of all edges is hot. There are at most
+    ``HOT_VERTICES`` of them, so they are broadcast, and their edges stay where they are
+    instead of meeting in one task.
+    """
+    mins = edges.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("_n"))
+    is_hot = F.col("_n") * HOT_VERTICES > n_edges
+    hot, others = F.broadcast(mins.where(is_hot).drop("_n")), mins.where(~is_hot).drop("_n")
+    return edges.join(hot, "u").unionByName(edges.join(hot, "u", "left_anti").join(others, "u"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Link every neighbour larger than a vertex to the smallest vertex of its
     closed neighbourhood."""
-    both = _both_ways(edges)
-    mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return both.join(mins, "u").where(F.col("v") > F.col("u")).select(
-        F.col("v").alias("u"), F.col("m").alias("v")
+    return _with_smallest(_both_ways(edges), 2 * n_edges).where(F.col("v") > F.col("u")).select(
+        F.col("v").alias("u"), F.least("m", "u").alias("v")
     ).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link a vertex and its smaller neighbours to the smallest of them."""
-    oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    mins = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    star = oriented.join(mins, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    centre = mins.select("u", F.col("m").alias("v"))
+def _small_star(edges: DataFrame, n_edges: int) -> DataFrame:
+    """Link a vertex and its smaller neighbours to the smallest of them. Edges go from
+    the larger vertex to the smaller one, here and in the result."""
+    star = _with_smallest(edges, n_edges).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    centre = edges.groupBy("u").agg(F.min("v").alias("v"))
     return star.union(centre).where(F.col("u") != F.col("v")).distinct()
 
 
+def _summary(edges: DataFrame) -> tuple[int, int]:
+    """Number of edges and a sum of their hashes: equal for equal sets of edges."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
 def connected_components(
     vertices: DataFrame, edges: DataFrame, max_rounds: int = 100
 ) -> DataFrame:
@@ -65,13 +79,14 @@ def connected_components(
         .distinct()
         .checkpoint(eager=True)
     )
+    summary = _summary(current)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = _canonical(nxt).exceptAll(_canonical(current)).limit(1).count() + _canonical(
-            current
-        ).exceptAll(_canonical(nxt)).limit(1).count()
-        current = nxt
-        if changed == 0:
+        before = summary
+        # Written too, since the next step reads it several times. It has no more edges than ``current``.
+        larger = _large_star(current, before[0]).checkpoint(eager=True)
+        current = _small_star(larger, before[0]).checkpoint(eager=True)
+        summary = _summary(current)
+        if summary == before:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -12,7 +12,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tejido.functions.text import latin1_text
-from tejido.plans.fixed_width import TRAILER_AMOUNT, TRAILER_COUNT, Leaf, amount_field, without_final_cr
+from tejido.plans.fixed_width import (
+    RECORD_LENGTH,
+    TRAILER_AMOUNT,
+    TRAILER_COUNT,
+    TRAILER_TAG,
+    Leaf,
+    amount_field,
+    has_value,
+    without_final_cr,
+)
 
 
 def line_amount(raw: Column, leaves: list[Leaf]) -> Column:
@@ -71,3 +80,24 @@ def accepted_lines(lines: DataFrame, checked: DataFrame) -> DataFrame:
     return lines.join(accepted, "file_name").where("line_no > 1 and line_no <= last_record").select(
         "file_name", "line_no", without_final_cr(F.col("line")).alias("raw")
     )
+
+
+def outgoing_lines(records: DataFrame, leaves: list[Leaf]) -> DataFrame:
+    """The lines of one batch file that holds all ``records`` (as from ``accepted_lines``)
+    that are not blank, in order: column ``line``.
+
+    Records go in order of file and line, filled up with blanks to full length; a longer
+    one stays whole. The header comes first and a trailer with their number and total last.
+    Raises ValueError if either is too large for its place.
+    """
+    kept = records.where(has_value(leaves))
+    count, total = kept.agg(F.count("*"), F.coalesce(F.sum(line_amount(F.col("raw"), leaves)), F.lit(0)).cast("decimal(38,0)")).first()
+    numbers = [f"{int(n):0{width}}" for n, (_, width) in ((count, TRAILER_COUNT), (total, TRAILER_AMOUNT))]
+    if [len(n) for n in numbers] != [TRAILER_COUNT[1], TRAILER_AMOUNT[1]]:
+        raise ValueError(f"{count} records with a total of {total} do not fit in a trailer")
+    blanks = F.repeat(F.lit(" "), F.greatest(F.lit(0), RECORD_LENGTH - F.length("raw")))
+    ends = [(0, "", 0, bytearray(b"HDR")), (2, "", 0, bytearray((TRAILER_TAG + "".join(numbers)).encode()))]
+    lines = records.sparkSession.createDataFrame(ends, "section int, file_name string, line_no long, line binary").union(
+        kept.select(F.lit(1), "file_name", "line_no", F.concat("raw", blanks.cast("binary")))
+    )
+    return lines.orderBy("section", "file_name", "line_no").select("line")

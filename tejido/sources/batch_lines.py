@@ -76,6 +76,18 @@ def read_batch_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_joined_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no, line`` of one batch file that lies at ``path`` in parts, joined in name order.
+
+    The numbers of lines in the parts, one row each, are broadcast.
+    """
+    lines = read_batch_files(spark, path)
+    before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    parts = lines.groupBy("file_name").agg(F.count("*").alias("_n"))
+    parts = parts.select("file_name", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return lines.join(F.broadcast(parts), "file_name").select((F.col("_before") + F.col("line_no")).alias("line_no"), "line")
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_name, length`` of the files at ``path``. Their content is not read.
 

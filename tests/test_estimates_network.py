@@ -9,10 +9,11 @@ import catalog_reference as ref
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tejido.jobs import catalog as catalog_jobs
 from tejido.jobs import sales as sales_jobs
-from tejido.operators.graph import connected_components, pagerank
+from tejido.operators.graph import _both_ways, _with_smallest, connected_components, pagerank
 from tejido.operators.sketches import heavy_hitters
 
 
@@ -160,3 +161,15 @@ def test_pagerank_dangling_mass(spark):
     got = {r.vertex: r.score for r in pagerank(vertices, edges).collect()}
     assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-12)
     assert math.isclose(got["a"], got["b"], rel_tol=1e-12)
+
+
+def test_hot_vertex_is_spread_over_tasks(spark):
+    # Made-up graph: one vertex linked to 100,000 others, and a chain.
+    star = spark.range(1, 100_001).selectExpr("id as u", "0L as v")
+    chain = spark.range(200_000, 200_050).selectExpr("id + 1 as u", "id as v")
+    both = _both_ways(star.union(chain).repartition(8))
+    tasks = _with_smallest(both, 200_100).where("u = 0").groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in tasks) < 30_000
+    vertices = spark.range(0, 100_001).union(spark.range(200_000, 200_051)).toDF("vertex")
+    sizes = connected_components(vertices, star.union(chain)).groupBy("component").count().collect()
+    assert {tuple(r) for r in sizes} == {(0, 100_001), (200_000, 51)}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import fixed_width_reference as ref
 import pyarrow.parquet as pq
 import pytest
@@ -51,3 +53,27 @@ def test_files_are_written_byte_for_byte(spark, sf01, scratch):
     for r in files.collect():
         with open(f"{scratch}/landed/{r.file_name}", "rb") as f:
             assert f.read() == bytes(r.content)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_merged_file_is_accepted_with_the_same_records(spark, request, folder, scratch):
+    path = request.getfixturevalue(folder)
+    before = [tuple(r.fields) for r in jobs.batch_file_intake(spark, path, out_dir=f"{scratch}/first").orderBy("file_name", "line_no").collect()]
+    for _ in range(2):  # the second run replaces the first one's file
+        lines = {r.line_no: bytes(r.line) for r in jobs.batch_file_merge(spark, path, out_dir=f"{scratch}/out").collect()}
+    assert sorted(lines) == list(range(2, len(before) + 3))
+    parts = b"".join(part.read_bytes() for part in sorted(Path(f"{scratch}/out").glob("part-*")))
+    assert parts.startswith(b"HDR") and parts.split(b"\n")[1:-1] == [lines[n] for n in sorted(lines)]
+    Path(f"{scratch}/sent").mkdir()
+    Path(f"{scratch}/sent/merged.txt").write_bytes(parts)
+    again = jobs.batch_file_intake(spark, path, out_dir=f"{scratch}/second", files=f"{scratch}/sent")
+    assert [tuple(r.fields) for r in again.orderBy("line_no").collect()] == before
+    assert spark.read.parquet(f"{scratch}/second/set_aside").count() == 0
+
+
+def test_merge_of_nothing_is_a_trailer_of_zeros(spark, sf01, scratch):
+    Path(f"{scratch}/sent").mkdir()
+    # A made-up delivery without a trailer: nothing is accepted.
+    Path(f"{scratch}/sent/a.txt").write_bytes(b"HDR\nrecord\n")
+    found = jobs.batch_file_merge(spark, sf01, out_dir=f"{scratch}/out", files=f"{scratch}/sent").collect()
+    assert [(r.line_no, bytes(r.line)) for r in found] == [(2, b"TRL" + b"0" * 24)]
