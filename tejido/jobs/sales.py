@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tejido.functions.dates import iso_date
 from tejido.plans import buying
 from tejido.plans import estimates as E
-from tejido.plans import ledger
+from tejido.plans import forecast, ledger
 from tejido.plans import sales as S
 from tejido.sources.sales import read_sales_tables, register_sales_views, typed_sales
 from tejido.storage import job_dir
@@ -243,3 +243,8 @@ def products_bought_together(spark: SparkSession, tables_dir: str, min_share: st
 def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_sales_tables(spark, tables_dir)
     return buying.customer_cohort_retention(t.clientes, t.ventas)
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str, months: int = 3) -> DataFrame:
+    t = read_sales_tables(spark, tables_dir)
+    return forecast.demand_forecast(t.productos, t.ventas, months)
