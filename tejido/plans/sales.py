@@ -10,9 +10,9 @@ sale rows, one product several percent):
   ``sum(cantidad * precio)`` over a group with one price equals
   ``precio * sum(cantidad)`` with the same null rules (a null factor adds
   nothing; all-null terms give null).
-* Dimension joins are plain equi-joins. Adaptive execution broadcasts a side
-  only when its measured size is under the broadcast threshold, and otherwise
-  sort-merges with skewed partitions split.
+* Where sale rows or their totals meet a dimension, only the dimension is held in
+  memory (``lookup``); the sales stream past it unsorted, so a customer or product
+  with very many of them needs no more memory than any other.
 * Each query drops exactly the orphans its join drops: a sale of an unknown
   product still counts where only the customer is joined, and vice versa.
 * Text is used as stored: ``"Madrid"``, ``"MADRID"`` and ``"Madrid "`` are three
@@ -33,6 +33,11 @@ def _n() -> F.Column:
     return F.count(F.lit(1))
 
 
+def lookup(dimension: DataFrame) -> DataFrame:
+    """``dimension`` as the side of a join that is held in memory, a part in each task."""
+    return dimension.hint("shuffle_hash")
+
+
 def pair_totals(ventas: DataFrame, *extra: str) -> DataFrame:
     """Sale rows combined per (customer, product[, extra keys]): ``n`` rows and
     ``units`` = sum of ``cantidad`` (null when all are null)."""
@@ -43,7 +48,7 @@ def pair_totals(ventas: DataFrame, *extra: str) -> DataFrame:
 
 def priced(totals: DataFrame, productos: DataFrame) -> DataFrame:
     """Attach the product's current price; ``amount`` is ``units * precio``."""
-    return totals.join(productos.select("id_producto", "nombre_producto", "precio"), "id_producto").withColumn(
+    return totals.join(lookup(productos.select("id_producto", "nombre_producto", "precio")), "id_producto").withColumn(
         "amount", money("units", "precio")
     )
 
@@ -53,7 +58,7 @@ def priced(totals: DataFrame, productos: DataFrame) -> DataFrame:
 
 def join_fact_dimension(ventas: DataFrame, productos: DataFrame) -> DataFrame:
     """Each sale with its product's name and current price (inner join)."""
-    return ventas.join(productos.select("id_producto", "nombre_producto", "precio"), "id_producto").select(
+    return ventas.join(lookup(productos.select("id_producto", "nombre_producto", "precio")), "id_producto").select(
         "id_venta", "id_cliente", "id_producto", "fecha", "cantidad", "nombre_producto", "precio"
     )
 
@@ -61,8 +66,8 @@ def join_fact_dimension(ventas: DataFrame, productos: DataFrame) -> DataFrame:
 def join_star(clientes: DataFrame, productos: DataFrame, ventas: DataFrame) -> DataFrame:
     """Each sale whose customer and product both exist, with their attributes."""
     return (
-        ventas.join(clientes.select("id_cliente", "nombre", "ciudad"), "id_cliente")
-        .join(productos.select("id_producto", "nombre_producto", "precio"), "id_producto")
+        ventas.join(lookup(clientes.select("id_cliente", "nombre", "ciudad")), "id_cliente")
+        .join(lookup(productos.select("id_producto", "nombre_producto", "precio")), "id_producto")
         .select(
             "id_venta", "id_cliente", "nombre", "ciudad", "id_producto",
             "nombre_producto", "precio", "fecha", "cantidad",
@@ -87,7 +92,7 @@ def customers_without_sales(clientes: DataFrame, ventas: DataFrame) -> DataFrame
 def round_money(productos: DataFrame, ventas: DataFrame) -> DataFrame:
     """Each joined sale's amount in exact decimal cents, halves away from zero."""
     prices = productos.select("id_producto", shortest_decimal("precio").alias("_price"))
-    return ventas.join(prices, "id_producto").select("id_venta", exact_money("cantidad", "_price").alias("importe"))
+    return ventas.join(lookup(prices), "id_producto").select("id_venta", exact_money("cantidad", "_price").alias("importe"))
 
 
 def month_of_sale(ventas: DataFrame) -> DataFrame:
@@ -211,9 +216,9 @@ def customer_monthly_running_spend(
     clientes: DataFrame, productos: DataFrame, ventas: DataFrame
 ) -> DataFrame:
     """Per customer and month with valid dates: money that month and cumulative."""
-    dated = ventas.withColumn("mes", month_bucket("fecha")).where(F.col("mes").isNotNull())
-    pairs = priced(pair_totals(dated, "mes"), productos)
-    months = pairs.join(clientes.select("id_cliente"), "id_cliente").groupBy("id_cliente", "mes").agg(
+    totals = pair_totals(ventas.withColumn("mes", month_bucket("fecha")), "mes").where(F.col("mes").isNotNull())
+    pairs = priced(totals, productos)
+    months = pairs.join(lookup(clientes.select("id_cliente")), "id_cliente").groupBy("id_cliente", "mes").agg(
         F.sum("amount").alias("monto")
     )
     upto = Window.partitionBy("id_cliente").orderBy("mes").rowsBetween(Window.unboundedPreceding, 0)
@@ -343,8 +348,8 @@ def sales_orphan_report(clientes: DataFrame, productos: DataFrame, ventas: DataF
     known_p = productos.select("id_producto", F.lit(True).alias("_p"))
     flagged = (
         ventas.select("id_venta", "id_cliente", "id_producto")
-        .join(known_c, "id_cliente", "left")
-        .join(known_p, "id_producto", "left")
+        .join(lookup(known_c), "id_cliente", "left")
+        .join(lookup(known_p), "id_producto", "left")
     )
     reasons = F.filter(
         F.array(
