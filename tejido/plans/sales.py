@@ -13,6 +13,8 @@ sale rows, one product several percent):
 * Where sale rows or their totals meet a dimension, only the dimension is held in
   memory (``lookup``); the sales stream past it unsorted, so a customer or product
   with very many of them needs no more memory than any other.
+* Aggregations with nearly as many groups as sale rows get tasks of a bounded
+  number of rows (``dealt``).
 * Each query drops exactly the orphans its join drops: a sale of an unknown
   product still counts where only the customer is joined, and vice versa.
 * Text is used as stored: ``"Madrid"``, ``"MADRID"`` and ``"Madrid "`` are three
@@ -29,6 +31,10 @@ from tejido.functions.money import exact_money, money, round_half_up, safe_ratio
 from tejido.operators.ordering import max_before, global_positions, rank_with_ties, top_k
 
 
+# Sale rows that one task groups.
+ROWS_PER_TASK = 500_000
+
+
 def _n() -> F.Column:
     return F.count(F.lit(1))
 
@@ -38,12 +44,19 @@ def lookup(dimension: DataFrame) -> DataFrame:
     return dimension.hint("shuffle_hash")
 
 
+def dealt(rows: DataFrame, *keys: str, source: DataFrame | None = None) -> DataFrame:
+    """``rows`` dealt by ``keys`` to tasks of about ``ROWS_PER_TASK`` rows, so that grouping
+    them by these keys takes the same memory in each task however many rows there are.
+    Counted instead of them is their ``source``, where that is quicker and has no fewer rows."""
+    tasks = -(-(source or rows).count() // ROWS_PER_TASK)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def pair_totals(ventas: DataFrame, *extra: str) -> DataFrame:
     """Sale rows combined per (customer, product[, extra keys]): ``n`` rows and
     ``units`` = sum of ``cantidad`` (null when all are null)."""
-    return ventas.groupBy("id_cliente", "id_producto", *extra).agg(
-        _n().alias("n"), F.sum("cantidad").alias("units")
-    )
+    keys = ["id_cliente", "id_producto", *extra]
+    return dealt(ventas, *keys).groupBy(*keys).agg(_n().alias("n"), F.sum("cantidad").alias("units"))
 
 
 def priced(totals: DataFrame, productos: DataFrame) -> DataFrame:
@@ -218,7 +231,8 @@ def customer_monthly_running_spend(
     """Per customer and month with valid dates: money that month and cumulative."""
     totals = pair_totals(ventas.withColumn("mes", month_bucket("fecha")), "mes").where(F.col("mes").isNotNull())
     pairs = priced(totals, productos)
-    months = pairs.join(lookup(clientes.select("id_cliente")), "id_cliente").groupBy("id_cliente", "mes").agg(
+    by_customer = dealt(pairs, "id_cliente", source=ventas)
+    months = by_customer.join(lookup(clientes.select("id_cliente")), "id_cliente").groupBy("id_cliente", "mes").agg(
         F.sum("amount").alias("monto")
     )
     upto = Window.partitionBy("id_cliente").orderBy("mes").rowsBetween(Window.unboundedPreceding, 0)

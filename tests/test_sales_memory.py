@@ -23,3 +23,10 @@ def test_the_star_join_does_not_sort_the_sales(spark, capsys):
         assert joined.count() == 100
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_more_sales_are_grouped_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sales, "ROWS_PER_TASK", 10)
+    totals = sales.pair_totals(_sales(spark, 400))
+    assert totals.rdd.getNumPartitions() == 40
+    assert totals.agg({"n": "sum"}).first()[0] == 400
