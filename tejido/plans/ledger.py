@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tejido.functions.dates import iso_date
 from tejido.functions.money import exact_money, shortest_decimal
-from tejido.plans.sales import repeated_entries
+from tejido.plans.sales import lookup, repeated_entries
 
 
 def clean_sales_ledger(clientes: DataFrame, productos: DataFrame, ventas: DataFrame) -> DataFrame:
@@ -15,16 +15,17 @@ def clean_sales_ledger(clientes: DataFrame, productos: DataFrame, ventas: DataFr
 
     Of repeated entries the first is not ``repeated``. Zero and negative units are
     returns and corrections, not problems. The small sides are joined to the sales
-    from the right, so that a customer with very many sales can be split over tasks.
+    from the right and held in memory, so that the sales need no sorting and a customer
+    with very many of them can be split over tasks.
     """
     again = repeated_entries(ventas)
     customers = clientes.select(F.col("id_cliente").alias("_c"))
     products = productos.select(F.col("id_producto").alias("_p"), shortest_decimal("precio").alias("_price"), F.col("precio").isNull().alias("_unpriced"))
     same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in ("id_cliente", "id_producto", "fecha", "cantidad")]
     joined = (
-        ventas.join(again, same, "left")
-        .join(customers, F.col("id_cliente") == F.col("_c"), "left")
-        .join(products, F.col("id_producto") == F.col("_p"), "left")
+        ventas.join(lookup(again), same, "left")
+        .join(lookup(customers), F.col("id_cliente") == F.col("_c"), "left")
+        .join(lookup(products), F.col("id_producto") == F.col("_p"), "left")
     )
     no_text = F.col("fecha").isNull() | (F.btrim("fecha", F.lit(" ")) == "")
     problems = F.array(

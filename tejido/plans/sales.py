@@ -393,10 +393,12 @@ def repeated_entries(ventas: DataFrame) -> DataFrame:
     """Values of buyer, product, date text and units that two sales or more share, with
     the first such sale: ``_id_cliente, _id_producto, _fecha, _cantidad, first_id``.
 
-    Partial counts combine map-side, so a huge group costs one row per task.
+    Counting holds one row per group, so a huge group takes no more memory than a small one.
     """
-    keys = [F.col(k).alias(f"_{k}") for k in ("id_cliente", "id_producto", "fecha", "cantidad")]
-    return ventas.groupBy(*keys).agg(_n().alias("_n"), F.min("id_venta").alias("first_id")).where("_n >= 2").drop("_n")
+    keys = ["id_cliente", "id_producto", "fecha", "cantidad"]
+    entries = ventas.select("id_venta", *[F.col(k).alias(f"_{k}") for k in keys])
+    keys = [f"_{k}" for k in keys]
+    return dealt(entries, *keys).groupBy(*keys).agg(_n().alias("_n"), F.min("id_venta").alias("first_id")).where("_n >= 2").drop("_n")
 
 
 def duplicate_sale_entries(ventas: DataFrame) -> DataFrame:
@@ -405,7 +407,7 @@ def duplicate_sale_entries(ventas: DataFrame) -> DataFrame:
     Only groups of two or more are joined back, on null-safe keys.
     """
     same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in ("id_cliente", "id_producto", "fecha", "cantidad")]
-    return ventas.join(repeated_entries(ventas), same).where("id_venta != first_id").select("id_venta", "first_id")
+    return ventas.join(lookup(repeated_entries(ventas)), same).where("id_venta != first_id").select("id_venta", "first_id")
 
 
 def namesake_customers(clientes: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tejido.plans import sales
+from tejido.plans import ledger, sales
 
 
 def _sales(spark, n):
@@ -30,3 +30,14 @@ def test_more_sales_are_grouped_by_more_tasks(spark, monkeypatch):
     totals = sales.pair_totals(_sales(spark, 400))
     assert totals.rdd.getNumPartitions() == 40
     assert totals.agg({"n": "sum"}).first()[0] == 400
+
+
+def test_the_ledger_does_not_sort_the_sales(spark, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = ledger.clean_sales_ledger(*_dimensions(spark), _sales(spark, 100))
+        rows.explain()
+        assert "Sort" not in capsys.readouterr().out
+        assert rows.count() == 100
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
