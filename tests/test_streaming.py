@@ -137,3 +137,11 @@ def test_top_songs_stream_writes_csv_folders(spark, scratch):
     )
     rows = sorted((r.genre_key, r.position, r.track_name) for r in read_csv(spark, f"{scratch}/out", schema).collect())
     assert rows == [("música_r_b", 1, "m"), ("pop", 1, "a, b"), ("pop", 2, 'say "hi"')]
+
+
+def test_a_search_without_its_first_page_gets_no_folder(spark, scratch):
+    landing, store, out, ckpt = (f"{scratch}/{x}" for x in ("in", "store", "out", "ckpt"))
+    _land(spark, [_page("pop", 10, [("b", 7)], "2024-12-01 00:00:00")], ENVELOPE, landing)
+    catalog_stream.top_songs_by_genre_stream(spark, f"{landing}/*/*.parquet", store, out, ckpt, fmt="parquet")
+    assert not list(Path(out).glob("market=*"))
+    assert catalog_stream.read_top_songs(spark, out).count() == 0
