@@ -52,3 +52,11 @@ def test_a_single_file(spark, documents, scratch):
 def test_empty_table(spark, documents, scratch):
     documents(["a"]).limit(0).write.parquet(scratch + "/docs")
     assert exact_dedup.exact_duplicates(spark, scratch + "/docs").count() == 0
+
+
+def test_texts_seen_once_stay_where_they_are(spark, documents, scratch):
+    docs = documents([f"text {i}" for i in range(1000)]).selectExpr("doc_id", "text")
+    hits = documents([f"text {i}" for i in range(0, 1000, 50)]).select(exact_dedup.sha256(F.col("text")).alias("hit"))
+    kept = {r.text for r in exact_dedup._may_be_hits(docs, hits, exact_dedup.sha256).collect()}
+    assert {f"text {i}" for i in range(0, 1000, 50)} <= kept
+    assert len(kept) < 30
