@@ -196,3 +196,30 @@ def test_hot_values(spark, folder):
     counts = Counter((lf["name"], v) for _, _, vals in rows for lf, v in zip(lv, vals) if v is not None)
     expected = [(n, v, c, c / len(rows)) for (n, v), c in counts.items() if c >= 0.05 * len(rows)]
     assert_same_rows(jobs.fixed_width_hot_values(spark, folder).collect(), expected)
+
+
+def test_fields_are_cleaned_in_batches(spark):
+    """Made-up lines: short, blank, missing, with tokens, Latin-1 letters and odd whitespace."""
+    raw = [b"ab \xf1 NA", b"", None, b" \t\r\n  ", b"\xa0NAnull1", b"\xa0", b"x", b"a\x85b\x1f\t NaN"]
+    rows = [("f", i, None if r is None else bytearray(r)) for i, r in enumerate(raw)]
+    data = spark.createDataFrame(rows, "file_name string, line_no bigint, raw binary").coalesce(1)
+    leaves = [W.Leaf(1, "a", 1, 3, None), W.Leaf(2, "b", 4, 7, None), W.Leaf(3, "c", 2, 9, None)]
+    cleaned = {
+        W.drop_blank_records: {
+            0: ["ab", "ñ NA", "b ñ NA"], 4: ["\xa0NA", "null", "NAnull1"], 5: ["\xa0", "", ""], 6: ["x", "", ""],
+            7: ["a\x85b", "\x1f\t N", "\x85b\x1f\t NaN"],
+        },
+        W.null_tokens: {
+            0: ["ab", "ñ NA", "b ñ NA"], 4: ["\xa0NA", None, "NAnull1"], 5: ["\xa0", None, None], 6: ["x", None, None],
+            7: ["a\x85b", "\x1f\t N", "\x85b\x1f\t NaN"],
+        },
+        W.strip_fields: {
+            0: ["ab", "ñ NA", "b ñ NA"], 4: ["NA", None, "NAnull1"], 5: ["", None, None], 6: ["x", None, None],
+            7: ["a\x85b", "N", "b\x1f\t NaN"],
+        },
+    }
+    for clean, expected in cleaned.items():
+        df = clean(data, leaves)
+        assert {r.line_no: r.fields for r in df.collect()} == expected
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert "MapInArrow" in plan and "transform(" not in plan
