@@ -185,3 +185,20 @@ def test_csv_folders_read_back_exactly(spark, sf01, scratch):
         return [tuple(None if v == "" else v for v in r) for r in rows]
 
     assert_same_rows(blank_as_null(back.collect()), blank_as_null(top.collect()))
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, scratch):
+    from tejido.sinks.csv import read_csv, write_csv_per_key
+
+    write_csv_per_key(spark.range(100).selectExpr("id", "id as key"), scratch, ["key"])
+    context = spark.sparkContext
+    context.setJobGroup("listing", "listing")
+    try:
+        back = read_csv(spark, scratch, "id bigint, key bigint")
+    finally:
+        context.setJobGroup("other", "other")
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status = context.statusTracker()
+    stages = [s for j in status.getJobIdsForGroup("listing") for s in status.getJobInfo(j).stageIds]
+    assert 0 < sum(status.getStageInfo(s).numTasks for s in stages) <= 2 * context.defaultParallelism
+    assert back.where("id = key").count() == 100
